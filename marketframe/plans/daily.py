@@ -244,3 +244,17 @@ def row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
         gold,
         tables.daily_prices(spark, folder),
     )
+
+
+# DuckDB statements of what two of the jobs above return, over the input
+# tables registered as views under their own names.
+SYMBOL_FROM_FILE_NAME_SQL = r"""
+WITH f AS (SELECT path, regexp_extract(path, '[^/]*$', 0) AS file_name FROM quote_files)
+SELECT path, file_name, upper(substr(file_name, 1, length(file_name) - 15)) AS symbol
+FROM f WHERE suffix(file_name, '_daily_raw.json')
+"""
+
+RAW_FILE_NAMES_SQL = r"""
+WITH s AS (SELECT DISTINCT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol FROM watchlist)
+SELECT symbol, lower(symbol) || '_daily_raw.json' AS file_name FROM s
+"""

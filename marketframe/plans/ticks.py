@@ -73,3 +73,94 @@ def tick_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.late_ticks(decoded(spark, folder))
+
+
+# DuckDB statements of what the tick jobs return, over ``tick_messages``.
+# PARSED_TICKS_SQL is a common table expression ``t`` the others build on.
+PARSED_TICKS_SQL = r"""
+m AS (SELECT partition, "offset", timestamp AS arrival, decode(value) AS txt FROM tick_messages),
+j AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS doc FROM m),
+t AS (
+  SELECT partition, "offset",
+    CASE WHEN json_type(doc, '$.symbol') = 'VARCHAR' THEN doc->>'$.symbol' END AS symbol,
+    CASE WHEN json_type(doc, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(doc->>'$.price' AS DOUBLE) END AS price,
+    CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(doc->>'$.timestamp', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+         THEN try_cast(doc->>'$.timestamp' AS TIMESTAMP) END AS tick_timestamp,
+    arrival,
+    CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR' THEN doc->>'$.timestamp' END AS timestamp_text
+  FROM j)
+"""
+
+PARSE_TICKS_SQL = "WITH " + PARSED_TICKS_SQL + 'SELECT partition, "offset", symbol, price, tick_timestamp, arrival FROM t'
+
+SLIDING_WINDOW_AVERAGE_SQL = "WITH " + PARSED_TICKS_SQL + """
+, x AS (SELECT symbol, price, epoch_us(tick_timestamp) AS us FROM t WHERE tick_timestamp IS NOT NULL)
+SELECT symbol, avg(price) AS rolling_avg, make_timestamp((us // 10000000 + i) * 10000000) AS tick_timestamp
+FROM x CROSS JOIN range(1, 4) AS r(i)
+GROUP BY symbol, make_timestamp((us // 10000000 + i) * 10000000)
+"""
+
+TUMBLING_MINUTE_AVERAGE_SQL = "WITH " + PARSED_TICKS_SQL + """
+SELECT symbol, avg(price) AS rolling_avg, count(*) AS n_ticks,
+       make_timestamp((epoch_us(tick_timestamp) // 60000000 + 1) * 60000000) AS tick_timestamp
+FROM t WHERE tick_timestamp IS NOT NULL
+GROUP BY symbol, make_timestamp((epoch_us(tick_timestamp) // 60000000 + 1) * 60000000)
+"""
+
+LAST_N_CTE = """
+, l AS (
+  SELECT partition, "offset", symbol, price, tick_timestamp, timestamp_text,
+         CAST(count(*) OVER w AS INTEGER) AS n_ticks, avg(price) OVER w AS rolling_avg
+  FROM t WHERE symbol IS NOT NULL AND price IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol ORDER BY arrival, partition, "offset" ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+"""
+
+LAST_N_AVERAGE_SQL = (
+    "WITH " + PARSED_TICKS_SQL + LAST_N_CTE
+    + 'SELECT partition, "offset", symbol, price, tick_timestamp, n_ticks, rolling_avg FROM l'
+)
+
+TICK_CONSOLE_LINES_SQL = (
+    "WITH " + PARSED_TICKS_SQL + LAST_N_CTE
+    + """SELECT partition, "offset", '[' || coalesce(timestamp_text, '') || '] ' || symbol || ': price='
+       || printf('%.2f', price) || ' rolling_avg(' || n_ticks || ' ticks)=' || printf('%.2f', rolling_avg) AS line
+FROM l"""
+)
+
+# Micro-batch k holds the messages with broker time in [10k s, 10k s + 10 s);
+# its watermark is the greatest event time of earlier batches minus 60 s.
+COUNTED_WINDOWS_CTE = """
+, b AS (SELECT *, epoch_us(arrival) // 10000000 AS batch, epoch_us(tick_timestamp) // 10000000 AS base
+        FROM t WHERE tick_timestamp IS NOT NULL),
+per AS (SELECT batch, max(tick_timestamp) AS mx FROM b GROUP BY batch),
+marks AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                        - INTERVAL 60 SECOND AS watermark FROM per),
+e AS (SELECT b.*, marks.watermark FROM b JOIN marks USING (batch)),
+counted AS (
+  SELECT symbol, price, batch, make_timestamp((base + i) * 10000000) AS window_end
+  FROM e CROSS JOIN range(1, 4) AS r(i)
+  WHERE watermark IS NULL OR make_timestamp((base + i) * 10000000) > watermark)
+"""
+
+LATE_TICKS_SQL = "WITH " + PARSED_TICKS_SQL + COUNTED_WINDOWS_CTE + """
+SELECT partition, "offset", symbol, price, tick_timestamp, watermark,
+  CAST((CASE WHEN make_timestamp((base + 1) * 10000000) <= watermark THEN 1 ELSE 0 END)
+     + (CASE WHEN make_timestamp((base + 2) * 10000000) <= watermark THEN 1 ELSE 0 END)
+     + (CASE WHEN make_timestamp((base + 3) * 10000000) <= watermark THEN 1 ELSE 0 END) AS INTEGER) AS windows_dropped
+FROM e WHERE watermark IS NOT NULL AND make_timestamp((base + 1) * 10000000) <= watermark
+"""
+
+STREAM_WINDOW_AVERAGE_SQL = "WITH " + PARSED_TICKS_SQL + COUNTED_WINDOWS_CTE + """
+SELECT symbol, avg(price) AS rolling_avg, window_end AS tick_timestamp FROM counted GROUP BY symbol, window_end
+"""
+
+STREAM_WINDOW_REVISIONS_SQL = "WITH " + PARSED_TICKS_SQL + COUNTED_WINDOWS_CTE + """
+, per_batch AS (SELECT symbol, window_end, batch, sum(price) AS s, count(price) AS c
+                FROM counted GROUP BY symbol, window_end, batch)
+SELECT symbol,
+  CASE WHEN sum(c) OVER w > 0 THEN sum(s) OVER w / sum(c) OVER w END AS rolling_avg,
+  window_end AS tick_timestamp, make_timestamp(batch * 10000000) AS batch_start
+FROM per_batch
+WINDOW w AS (PARTITION BY symbol, window_end ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

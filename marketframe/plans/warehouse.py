@@ -188,3 +188,86 @@ def raw_to_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     table = new_warehouse(spark, folder, "raw_to_mart")
     result = run_daily_batch(spark, tables.quote_files(spark, folder), table, layers, strict=False)
     return result.mart
+
+
+# DuckDB statements of what the warehouse jobs return, over ``daily_prices``.
+STAGING_VIEW_SQL = """
+SELECT symbol, date, open, high, low, close, volume, previous_close, price_change,
+       daily_return_pct, moving_avg_7, moving_avg_20, rolling_volatility_20, volume_avg_20
+FROM daily_prices
+"""
+
+PERFORMANCE_MART_SQL = """
+SELECT symbol, date, close, daily_return_pct, moving_avg_7, moving_avg_20,
+       rolling_volatility_20, volume, volume_avg_20, price_change
+FROM daily_prices
+"""
+
+CHECK_NOT_NULL_SQL = """
+SELECT 'staging' AS model, 'symbol' AS column_name, symbol, date FROM daily_prices WHERE symbol IS NULL
+UNION ALL SELECT 'staging', 'date', symbol, date FROM daily_prices WHERE date IS NULL
+UNION ALL SELECT 'staging', 'close', symbol, date FROM daily_prices WHERE close IS NULL
+UNION ALL SELECT 'staging', 'volume', symbol, date FROM daily_prices WHERE volume IS NULL
+UNION ALL SELECT 'fact', 'symbol', symbol, date FROM daily_prices WHERE symbol IS NULL
+UNION ALL SELECT 'fact', 'date', symbol, date FROM daily_prices WHERE date IS NULL
+UNION ALL SELECT 'fact', 'close', symbol, date FROM daily_prices WHERE close IS NULL
+"""
+
+CHECK_UNIQUE_KEY_SQL = """
+WITH d AS (SELECT symbol, date, count(*) AS n FROM daily_prices GROUP BY symbol, date HAVING count(*) > 1)
+SELECT 'staging' AS model, symbol, date, n FROM d
+UNION ALL SELECT 'fact', symbol, date, n FROM d
+"""
+
+QUALITY_REPORT_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE symbol IS NULL) AS s, count(*) FILTER (WHERE date IS NULL) AS d,
+         count(*) FILTER (WHERE close IS NULL) AS c, count(*) FILTER (WHERE volume IS NULL) AS v
+  FROM daily_prices),
+u AS (SELECT count(*) AS k FROM (SELECT 1 FROM daily_prices GROUP BY symbol, date HAVING count(*) > 1)),
+r AS (
+  SELECT 'staging' AS model, 'not_null' AS check_name, 'symbol' AS columns, s AS failures FROM c
+  UNION ALL SELECT 'staging', 'not_null', 'date', d FROM c
+  UNION ALL SELECT 'staging', 'not_null', 'close', c FROM c
+  UNION ALL SELECT 'staging', 'not_null', 'volume', v FROM c
+  UNION ALL SELECT 'staging', 'unique', 'symbol,date', k FROM u
+  UNION ALL SELECT 'fact', 'not_null', 'symbol', s FROM c
+  UNION ALL SELECT 'fact', 'not_null', 'date', d FROM c
+  UNION ALL SELECT 'fact', 'not_null', 'close', c FROM c
+  UNION ALL SELECT 'fact', 'unique', 'symbol,date', k FROM u)
+SELECT model, check_name, columns, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r
+"""
+
+HIGH_WATER_MARKS_SQL = "SELECT symbol, max(date) AS max_date FROM daily_prices GROUP BY symbol"
+
+# Gold features over a relation of bars named ``bars``, as common table
+# expressions to follow a ``WITH bars AS (...)``; ties are nudged away from
+# zero by 1e-9 before rounding, as the Spark job does.
+GOLD_FEATURE_CTES = """
+f AS (
+  SELECT symbol, date, open, high, low, close, volume,
+         lag(close) OVER (PARTITION BY symbol ORDER BY date) AS previous_close
+  FROM bars),
+g AS (
+  SELECT *, close - previous_close AS price_change,
+         (close - previous_close) / nullif(previous_close, 0) * 100 AS daily_return_pct
+  FROM f),
+h AS (
+  SELECT *,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
+    avg(close) OVER w20 AS ma20, stddev_samp(daily_return_pct) OVER w20 AS vol20, avg(volume) OVER w20 AS va20
+  FROM g WINDOW w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT symbol, date, open, high, low, close, volume, previous_close,
+  round(price_change + sign(price_change) * 1e-9, 4) AS price_change,
+  round(daily_return_pct + sign(daily_return_pct) * 1e-9, 4) AS daily_return_pct,
+  round(ma7 + sign(ma7) * 1e-9, 4) AS moving_avg_7,
+  round(ma20 + sign(ma20) * 1e-9, 4) AS moving_avg_20,
+  round(vol20 + sign(vol20) * 1e-9, 4) AS rolling_volatility_20,
+  round(va20 + sign(va20) * 1e-9, 2) AS volume_avg_20
+FROM h
+"""
+
+WAREHOUSE_FEATURE_RECOMPUTE_SQL = (
+    "WITH bars AS (SELECT symbol, date, open, high, low, close, volume FROM daily_prices),"
+    + GOLD_FEATURE_CTES
+)
