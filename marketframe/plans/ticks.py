@@ -164,3 +164,14 @@ SELECT symbol,
 FROM per_batch
 WINDOW w AS (PARTITION BY symbol, window_end ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def tick_window_average_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The windowed stream's final averages, computed in one batch job from
+    the 10 s micro-batch split of the log, without running the stream."""
+    return ticks.stream_window_averages(decoded(spark, folder))
+
+
+def tick_window_revisions_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The windowed stream's per-micro-batch revisions, in one batch job."""
+    return ticks.stream_window_revisions(decoded(spark, folder))
