@@ -2,10 +2,16 @@
 
 A tick message is UTF-8 JSON such as
 ``{"symbol": "QXV", "price": 182.55, "timestamp": "2024-03-05T14:30:01.250000"}``.
-Decoding goes through Spark's VARIANT type so that each field is taken only
-when it has the expected JSON type: a price sent as a string, a symbol sent as
-a number, or a timestamp that is not a local date-time all become NULL, and a
-value that is not a JSON object makes all three NULL.
+Each field stands alone: it is taken only when it has the expected JSON type,
+so a price sent as a string, a symbol sent as a number, or a timestamp that
+is not a local date-time become NULL, and a value that is not a JSON object
+makes all three NULL.
+
+Decoding is one ``from_json`` per message (Jackson, inside the JVM). It
+yields a JSON number as a double only when the token is a number, and NULL
+fields for text that is not a JSON object; for the two text fields it would
+also accept a number's text, so a cheap pattern on the raw message checks
+that their values are quoted.
 """
 
 from __future__ import annotations
@@ -19,34 +25,38 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 # Event time as published: always six fraction digits, UTC, no offset.
 PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_NUMERIC_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
+_TICK_JSON = "symbol string, price double, timestamp string"
 
 
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _quoted(text: Column, key: str) -> Column:
+    """True when ``key`` is followed by a JSON string value in ``text``."""
+    return text.rlike(r'"' + key + r'"\s*:\s*"')
 
 
-def _is_number(v: Column) -> Column:
-    t = _json_type(v)
-    return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
+def tick_document(text: Column) -> Column:
+    """The message text parsed once into (symbol, price, timestamp)."""
+    return F.from_json(text, _TICK_JSON)
 
 
-def decode_tick(value: Column) -> Column:
-    """Binary message -> struct(symbol, price, timestamp_text, tick_timestamp)."""
-    doc = F.try_parse_json(value.cast("string"))
-    is_object = F.coalesce(_json_type(doc).startswith("OBJECT"), F.lit(False))
-    sym = F.try_variant_get(doc, "$.symbol", "variant")
-    price = F.try_variant_get(doc, "$.price", "variant")
-    ts = F.try_variant_get(doc, "$.timestamp", "variant")
-    symbol = F.when(is_object & (_json_type(sym) == "STRING"), F.try_variant_get(sym, "$", "string"))
-    price_v = F.when(is_object & _is_number(price), F.try_variant_get(price, "$", "double"))
-    ts_text = F.when(is_object & (_json_type(ts) == "STRING"), F.try_variant_get(ts, "$", "string"))
-    return F.struct(
+def tick_fields(text: Column, doc: Column) -> list[Column]:
+    """symbol, price, timestamp_text and tick_timestamp from a message's text
+    and its parsed document. Pass ``doc`` as a column reference: the fields
+    sit in conditional branches, which do not share a repeated parse."""
+    symbol = F.when(_quoted(text, "symbol"), doc["symbol"])
+    ts_text = F.when(_quoted(text, "timestamp"), doc["timestamp"])
+    return [
         symbol.alias("symbol"),
-        price_v.alias("price"),
+        doc["price"].alias("price"),
         ts_text.alias("timestamp_text"),
         parse_event_time(ts_text).alias("tick_timestamp"),
-    )
+    ]
+
+
+def decode_tick(value: Column) -> Column:
+    """Binary message -> struct(symbol, price, timestamp_text, tick_timestamp),
+    as one expression; prefer tick_document and tick_fields on large data."""
+    text = value.cast("string")
+    return F.struct(*tick_fields(text, tick_document(text)))
 
 
 def parse_event_time(text: Column) -> Column:

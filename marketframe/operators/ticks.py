@@ -29,21 +29,19 @@ BROADCAST_MARKS_LIMIT = 5_000_000
 def parse_ticks(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per message: partition, offset, symbol, price, tick_timestamp
     and arrival (the broker timestamp). Defective messages keep NULL fields.
-    With ``keep_text`` the event time's text as sent is kept too."""
-    decoded = messages.select(
-        "partition", "offset", F.col("timestamp").alias("arrival"), codec.decode_tick(F.col("value")).alias("_t")
+    With ``keep_text`` the event time's text as sent is kept too.
+
+    The JSON is parsed in its own projection and the fields are read from
+    that column, so each message is parsed once."""
+    step = messages.select(
+        "partition", "offset", F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("_text")
     )
-    cols = [
-        "partition",
-        "offset",
-        F.col("_t.symbol").alias("symbol"),
-        F.col("_t.price").alias("price"),
-        F.col("_t.tick_timestamp").alias("tick_timestamp"),
-        "arrival",
-    ]
+    step = step.withColumn("_doc", codec.tick_document(F.col("_text")))
+    fields = codec.tick_fields(F.col("_text"), F.col("_doc"))
+    cols = ["partition", "offset", fields[0], fields[1], fields[3], "arrival"]
     if keep_text:
-        cols.append(F.col("_t.timestamp_text").alias("timestamp_text"))
-    return decoded.select(*cols)
+        cols.append(fields[2])
+    return step.select(*cols)
 
 
 def _micros(ts: Column) -> Column:
@@ -76,6 +74,17 @@ def tumbling_window_average(ticks: DataFrame, size_s: int = 60) -> DataFrame:
     )
 
 
+def arrival_span(ticks: DataFrame) -> tuple[int, int, int] | None:
+    """(first, last) arrival in epoch microseconds and the row count. Only
+    the broker timestamp is read, so no message is decoded."""
+    row = ticks.agg(
+        F.min(_micros(F.col("arrival"))).alias("lo"), F.max(_micros(F.col("arrival"))).alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    if row is None or row["lo"] is None:
+        return None
+    return int(row["lo"]), int(row["hi"]), int(row["n"])
+
+
 def _last(arr: Column, k: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - (k - 1), F.lit(1)), k)
 
@@ -85,26 +94,21 @@ def last_n_average(ticks: DataFrame, n: int = LAST_N, rows_per_chunk: int = 200_
     symbol's ticks so far capped at ``n``, and rolling_avg, the mean of
     those last prices in arrival order.
 
-    A symbol's ticks are cut into chunks of consecutive arrival time so
-    that no task holds more than about ``rows_per_chunk`` rows of even the
-    hottest symbol. Inside a chunk a row-frame window collects the earlier
+    A symbol's ticks are cut into chunks of consecutive arrival time, sized
+    so that a chunk of all symbols together holds about ``rows_per_chunk``
+    rows on average; no task then holds much more of even the hottest
+    symbol. Inside a chunk a row-frame window collects the earlier
     prices; the first rows of a chunk take the rest from a small table of
     chunk tails (the last n - 1 prices of each chunk), carried forward over
     the chunks of each symbol. The sum runs left to right in arrival order.
     """
+    span = arrival_span(ticks)
+    width = 1
+    if span is not None:
+        lo, hi, count = span
+        width = max(1, math.ceil((hi - lo + 1) * rows_per_chunk / max(count, 1)))
     t = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
     t = t.withColumn("_us", _micros(F.col("arrival")))
-    stats = (
-        t.groupBy("symbol")
-        .agg(F.count(F.lit(1)).alias("c"), F.min("_us").alias("lo"), F.max("_us").alias("hi"))
-        .agg(F.max("c").alias("c"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        .first()
-    )
-    if stats is None or stats["c"] is None:
-        width = 1
-    else:
-        span = max(int(stats["hi"]) - int(stats["lo"]) + 1, 1)
-        width = max(1, math.ceil(span * rows_per_chunk / max(int(stats["c"]), 1)))
     t = t.withColumn("_chunk", F.floor(F.col("_us") / F.lit(width)).cast("long"))
     w = Window.partitionBy("symbol", "_chunk").orderBy(*ARRIVAL_ORDER)
     t = (
@@ -183,9 +187,13 @@ def micro_batch_watermarks(batched: DataFrame, delay_s: int = WATERMARK_DELAY_S)
     )
 
 
-def _join_marks(batched: DataFrame, marks: DataFrame) -> DataFrame:
-    n = marks.count()
-    side = F.broadcast(marks) if n <= BROADCAST_MARKS_LIMIT else marks
+def _join_marks(ticks: DataFrame, batched: DataFrame, marks: DataFrame, trigger_s: int) -> DataFrame:
+    """Join each tick to its batch's watermark. The marks table has at most
+    one row per trigger interval of the arrival span of ``ticks``; it is
+    broadcast when that bound is small enough."""
+    span = arrival_span(ticks)
+    bound = 0 if span is None else (span[1] - span[0]) // (trigger_s * 1_000_000) + 1
+    side = F.broadcast(marks) if bound <= BROADCAST_MARKS_LIMIT else marks
     return batched.join(side, "batch", "left")
 
 
@@ -210,7 +218,7 @@ def counted_windows(
     watermark in force for the tick's micro-batch. Columns: the tick's
     columns, batch, watermark and window_end."""
     batched = with_micro_batch(ticks.where(F.col("tick_timestamp").isNotNull()), trigger_s)
-    marked = _join_marks(batched, micro_batch_watermarks(batched, delay_s))
+    marked = _join_marks(ticks, batched, micro_batch_watermarks(batched, delay_s), trigger_s)
     exploded = marked.withColumn("window_end", F.explode(_window_ends(F.col("tick_timestamp"), size_s, slide_s)))
     return exploded.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
 
@@ -225,7 +233,7 @@ def late_ticks(
     """Ticks the watermark keeps out of at least one of their windows, with
     that watermark and the number of windows they miss."""
     batched = with_micro_batch(ticks.where(F.col("tick_timestamp").isNotNull()), trigger_s)
-    marked = _join_marks(batched, micro_batch_watermarks(batched, delay_s))
+    marked = _join_marks(ticks, batched, micro_batch_watermarks(batched, delay_s), trigger_s)
     ends = _window_ends(F.col("tick_timestamp"), size_s, slide_s)
     dropped = F.size(F.filter(ends, lambda e: e <= F.col("watermark")))
     out = marked.withColumn("windows_dropped", F.when(F.col("watermark").isNotNull(), dropped).otherwise(0))

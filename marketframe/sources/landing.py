@@ -25,9 +25,8 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """
     ensure_utc(spark)
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
+        spark.read.option("recursiveFileLookup", True)
+        .text(root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("_full"),
             F.col("_metadata.file_modification_time").alias("_mtime"),
