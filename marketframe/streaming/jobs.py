@@ -18,7 +18,7 @@ from marketframe.streaming.sinks import BatchSink
 
 # Broker time per micro-batch for the last-N replay; its results do not
 # depend on batch boundaries, so coarser batches only save overhead.
-LAST_N_SLICE_S = 300
+LAST_N_SLICE_S = 900
 RESTART_AFTER_S = 1800
 
 
@@ -35,14 +35,26 @@ def state_partitions(spark: SparkSession, log: DataFrame) -> int:
 
 
 def start_sized(spark: SparkSession, partitions: int, start):
-    """Call ``start()`` with the shuffle partitions set for a first run."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    """Call ``start()`` with settings for a replayed stream.
+
+    A stream takes a copy of the session's settings when it starts, so these
+    apply to that query only. The shuffle partitions fix its state
+    partitions for the life of the checkpoint. Whole-stage code generation is
+    off because every micro-batch plans anew with its own watermark literal,
+    so generated code would be recompiled each time; a replay's small
+    batches spend more on compiling than on running."""
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.codegen.wholeStage": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return start()
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 class WindowedRun:
@@ -75,18 +87,28 @@ class WindowedRun:
         return rows.withColumn("batch_start", windowed.batch_start(F.col("last_arrival"), self.trigger_s))
 
 
+_COMPLETED: dict[tuple[str, str], WindowedRun] = {}
+
+
+def completed_run(spark: SparkSession, folder: str) -> WindowedRun:
+    """The windowed stream over ``folder``'s message log, run to the end once
+    per session; its sink serves both the current values and the revisions."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _COMPLETED:
+        run = WindowedRun(spark, tables.tick_messages(spark, folder), "tick_window_stream")
+        run.run()
+        _COMPLETED[key] = run
+    return _COMPLETED[key]
+
+
 def tick_window_average_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each window's current average after streaming the whole log."""
-    run = WindowedRun(spark, tables.tick_messages(spark, folder), "tick_window_average_stream")
-    run.run()
-    return windowed.latest_revisions(run.revisions())
+    return windowed.latest_revisions(completed_run(spark, folder).revisions())
 
 
 def tick_window_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision the update-mode stream appended, with its batch start."""
-    run = WindowedRun(spark, tables.tick_messages(spark, folder), "tick_window_revisions")
-    run.run()
-    return run.revisions().select("symbol", "rolling_avg", "tick_timestamp", "batch_start")
+    return completed_run(spark, folder).revisions().select("symbol", "rolling_avg", "tick_timestamp", "batch_start")
 
 
 def tick_window_restart_job(spark: SparkSession, folder: str) -> DataFrame:
