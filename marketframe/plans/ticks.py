@@ -35,15 +35,17 @@ def last_n_average_job(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.last_n_average(decoded(spark, folder))
 
 
-def _print_partition(rows) -> None:
-    for r in rows:
-        sys.stdout.write(r["line"] + "\n")
-    sys.stdout.flush()
+def print_lines(lines: DataFrame) -> None:
+    """Print every line from the executors holding it; nothing is collected.
+    The printer is a local function so that it is shipped by value."""
 
+    def print_partition(rows) -> None:
+        out = sys.stdout
+        for r in rows:
+            out.write(r["line"] + "\n")
+        out.flush()
 
-def print_lines(lines: DataFrame) -> None:
-    """Print every line from the executors holding it; nothing is collected."""
-    lines.select("line").foreachPartition(_print_partition)
+    lines.select("line").foreachPartition(print_partition)
 
 
 def tick_console_lines_job(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
