@@ -36,11 +36,6 @@ def series_text(body: Column) -> Column:
     return F.from_json(body, _ENVELOPE, {"mode": "PERMISSIVE"})[SERIES_KEY]
 
 
-def series_is_object(text: Column) -> Column:
-    """True when the series value is a JSON object (possibly empty)."""
-    return F.json_object_keys(text).isNotNull()
-
-
 _DAY_STRUCT = "struct<" + ", ".join(f"`{f}`: string" for f in DAY_FIELDS) + ">"
 _TYPED_SERIES = f"map<string, {_DAY_STRUCT}>"
 

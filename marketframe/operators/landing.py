@@ -108,10 +108,3 @@ def current_files(parsed: DataFrame, keep_days: bool = False, keep_body: bool =
     if keep_body:
         cols += [F.col("_cur.reason").alias("reason"), F.col("_cur.body").alias("body")]
     return out.where(F.col("n_fetches") > 0).select(*cols)
-
-
-def quarantine(current: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Rejected current files: symbol, path and reason."""
-    rejected = current.where(~F.col("accepted")).select("symbol", "path")
-    reasons = parsed.select("path", "reason")
-    return rejected.join(reasons, "path").select("symbol", "path", "reason")

@@ -55,21 +55,19 @@ def tick_console_lines_job(spark: SparkSession, folder: str, echo: bool = True)
     return lines
 
 
-def write_topic(messages: DataFrame, topic: str, brokers: str | None = None, path: str | None = None) -> None:
-    """Write key/value messages to a Kafka topic, or, without brokers, to a
-    Parquet folder laid out like the topic (key, value, topic)."""
+def write_topic(messages: DataFrame, topic: str, brokers: str) -> None:
+    """Write key/value messages to a Kafka topic (needs the Kafka connector)."""
     out = messages.select("key", "value", F.lit(topic).alias("topic"))
-    if brokers:
-        out.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
-    else:
-        out.write.mode("errorifexists").parquet(path)
+    out.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
 
 
 def tick_publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-encode decoded ticks and write them to the topic folder."""
+    """Re-encode decoded ticks and write them to a topic folder under the run
+    folder, keeping each message's source partition and offset; with a
+    broker, ``write_topic`` sends the same messages to Kafka."""
     messages = ticks.publish_messages(decoded(spark, folder))
     path = f"{run_folder(spark, 'tick_publish')}/topic={TICK_TOPIC}"
-    messages.write.parquet(path)
+    messages.select("partition", "offset", "key", "value").write.parquet(path)
     return spark.read.parquet(path)
 
 
