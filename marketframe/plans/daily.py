@@ -77,9 +77,7 @@ def bronze_from_landing(spark: SparkSession, landed: DataFrame, layers: Layers)
     quarantine is a filter on stored columns; bronze re-parses only the
     current bodies, whose days are NULL unless the file is accepted.
     """
-    landed.where(~F.col("accepted")).select("symbol", "path", "reason").write.mode("overwrite").parquet(
-        layers.quarantine
-    )
+    write_layer(landed.where(~F.col("accepted")).select("symbol", "path", "reason"), layers.quarantine)
     current = landed.select(F.col("symbol").alias("_landed_symbol"), "path", "modified_at", "body")
     parsed = landing.parse_files(current).withColumn("symbol", F.col("_landed_symbol"))
     write_layer(bars.bronze_bars(parsed), layers.bronze, sort_by=KEY_COLUMNS)

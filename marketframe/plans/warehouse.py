@@ -19,6 +19,7 @@ from marketframe.plans import daily, models
 from marketframe.schemas import BAR_COLUMNS, GOLD_COLUMNS
 from marketframe.session import ensure_utc, run_folder
 from marketframe.sources import tables
+from marketframe.sources.layers import read_layer, write_layer
 from marketframe.sources.warehouse import ParquetWarehouseTable
 
 log = logging.getLogger(__name__)
@@ -57,8 +58,8 @@ def run_quality_checks(staging: DataFrame, fact: DataFrame, report_path: str, st
     """Write the nine-check report, then fail the run if any check failed
     (``strict``). Returns the stored report."""
     spark = staging.sparkSession
-    quality.check_report(model_checks(staging, fact)).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
+    write_layer(quality.check_report(model_checks(staging, fact)), report_path)
+    report = read_layer(spark, report_path)
     rows = report.collect()
     if strict:
         quality.enforce(rows)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.session import ensure_utc
+from marketframe.sources.warehouse import SnapshotTable
 
 
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -60,21 +61,22 @@ LANDING_SCHEMA = T.StructType(
 
 
 def store_current_files(current: DataFrame, root: str) -> None:
-    """Store each symbol's current body whole under ``root/symbol=<S>/``.
+    """Store each symbol's current body whole in the landing layer.
 
-    Dynamic partition overwrite replaces only the symbols in this batch, so a
-    symbol that was not fetched keeps its previous file.
+    The layer is a snapshot table partitioned by symbol. A new snapshot holds
+    this batch's files and, for every symbol not in the batch, its file from
+    the previous snapshot, so only the symbols fetched again are replaced and
+    nothing stored is deleted.
     """
-    (
-        current.select(*[f.name for f in LANDING_SCHEMA.fields])
-        .repartition("symbol")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
-        .parquet(root)
-    )
+    spark = current.sparkSession
+    table = SnapshotTable(spark, root)
+    rows = current.select(*[f.name for f in LANDING_SCHEMA.fields])
+    if table.exists():
+        previous = table.read(LANDING_SCHEMA).select(*rows.columns)
+        rows = previous.join(rows.select("symbol"), "symbol", "left_anti").select(*rows.columns).unionByName(rows)
+    table.replace(rows.repartition("symbol"), partition_by=["symbol"])
 
 
 def read_current_files(spark: SparkSession, root: str) -> DataFrame:
     """The landing layer, with ``symbol`` read as text, never type-inferred."""
-    return spark.read.schema(LANDING_SCHEMA).parquet(root)
+    return SnapshotTable(spark, root).read(LANDING_SCHEMA)

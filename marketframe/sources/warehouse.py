@@ -1,6 +1,6 @@
 """The warehouse table on Parquet, and its JDBC counterpart.
 
-A Parquet warehouse table is a root folder of snapshots,
+A Parquet warehouse table (like every stored layer) is a root folder of snapshots,
 ``<root>/snapshot=<n>/``, each written by one Spark job commit. The current
 snapshot is the highest-numbered one whose ``_SUCCESS`` marker exists, so a
 failed write never becomes visible. Appends (the incremental load) add files
@@ -22,8 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-class ParquetWarehouseTable:
-    """A warehouse table stored as committed Parquet snapshots."""
+class SnapshotTable:
+    """A table stored as committed Parquet snapshots under one root folder.
+
+    Writing never overwrites or deletes: ``replace`` commits a new snapshot,
+    which readers then take as current."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,8 +58,9 @@ class ParquetWarehouseTable:
     def exists(self) -> bool:
         return bool(self.snapshot_numbers())
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path())
+    def read(self, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.current_path())
 
     def create(self, df: DataFrame) -> str:
         """Write ``df`` as the first snapshot (or the next one)."""
@@ -66,15 +70,22 @@ class ParquetWarehouseTable:
         """Add rows to the current snapshot in one job commit."""
         df.write.mode("append").parquet(self.current_path())
 
-    def replace(self, df: DataFrame) -> str:
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` whole as the next snapshot; it becomes current once
         its job commits."""
         numbers = self.snapshot_numbers()
         path = self._path(numbers[-1] + 1 if numbers else 0)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
 
+# The warehouse table is a snapshot table.
+ParquetWarehouseTable = SnapshotTable
+
+
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None) -> DataFrame:
     """A warehouse table (``schema.table``) or a query result over JDBC.
 
