@@ -8,7 +8,7 @@ import pytest
 
 from marketframe.operators import landing
 from marketframe.plans import daily
-from tests import reference_quotes as ref
+from tests import plain_rules as ref
 from tests.helpers import assert_same
 
 GOLD_KEYS = ["symbol", "date"]

@@ -14,7 +14,7 @@ from marketframe.streaming.sinks import BatchSink
 from tests.helpers import assert_same
 
 BASE = dt.datetime(2024, 1, 1, 10, 0, 0)
-# Four slices of broker time; the last holds one tick late for two of its
+# Ticks made up for the test, in four slices of broker time; the last holds one tick late for two of its
 # windows and one behind the watermark for all three.
 STEPS = [
     (0, [("AAA", 10, "10:00:05"), ("AAA", 20, "10:00:10"), None]),

@@ -54,6 +54,7 @@ def test_decoding_cases(spark):
 
 
 def test_last_n_small(spark):
+    # Made-up ticks: one symbol with prices 1 to 12, another interleaved.
     vals = []
     for p in range(1, 13):
         vals.append({"symbol": "S", "price": float(p), "timestamp": "2024-01-01T09:00:00"})
@@ -65,6 +66,7 @@ def test_last_n_small(spark):
 
 @pytest.mark.parametrize("rows_per_chunk", [1, 3, 7, 50])
 def test_last_n_chunks_equal_one_window(spark, rows_per_chunk):
+    # Random made-up ticks, most of them on one hot symbol.
     rng = random.Random(7)
     vals, arrivals = [], []
     for i in range(400):

@@ -10,7 +10,7 @@ from marketframe.plans import daily, warehouse
 from marketframe.schemas import BAR_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA
 from marketframe.session import run_folder
 from marketframe.sources.warehouse import ParquetWarehouseTable
-from tests import reference_quotes as ref
+from tests import plain_rules as ref
 from tests.helpers import assert_same
 
 
