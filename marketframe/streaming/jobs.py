@@ -34,16 +34,16 @@ def state_partitions(spark: SparkSession, log: DataFrame) -> int:
     return max(1, min(ceiling, -(-log.count() // MESSAGES_PER_STATE_PARTITION)))
 
 
-def start_sized(spark: SparkSession, partitions: int, start):
+def start_sized(spark: SparkSession, partitions: int, start, codegen: bool = True):
     """Call ``start()`` with settings for a replayed stream.
 
     A stream takes a copy of the session's settings when it starts, so these
     apply to that query only. The shuffle partitions fix its state
-    partitions for the life of the checkpoint. Whole-stage code generation is
-    off because every micro-batch plans anew with its own watermark literal,
-    so generated code would be recompiled each time; a replay's small
-    batches spend more on compiling than on running."""
-    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.codegen.wholeStage": "false"}
+    partitions for the life of the checkpoint. Pass ``codegen=False`` for a
+    watermarked stream of many small micro-batches: each plans anew with its
+    own watermark literal, so generated code would be recompiled every time
+    and compiling would cost more than running."""
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.codegen.wholeStage": str(codegen).lower()}
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -78,7 +78,10 @@ class WindowedRun:
         )
         averages = windowed.windowed_averages(stream)
         query = start_sized(
-            self.spark, self.partitions, lambda: windowed.start_update_query(averages, self.sink, self.checkpoint)
+            self.spark,
+            self.partitions,
+            lambda: windowed.start_update_query(averages, self.sink, self.checkpoint),
+            codegen=False,
         )
         windowed.drain(query)
 
@@ -130,7 +133,9 @@ def tick_last_n_stream_job(spark: SparkSession, folder: str, slice_s: int = LAST
     checkpoint = f"{root}/checkpoint"
     first, last = slice_range(log, slice_s)
     middle = (first + last) // 2
-    partitions = state_partitions(spark, log)
+    # The state function is Python work per tick, so it gets the session's
+    # full parallelism rather than a size-based state partition count.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for upto in (middle, last):
         stream = last_n.last_n_stream(replay_messages(spark, log, slice_s, first, upto))
         windowed.drain(start_sized(spark, partitions, lambda: last_n.start_append_query(stream, sink, checkpoint)))
