@@ -100,6 +100,19 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
     return reader.option("dbtable", table_or_query).load()
 
 
+def merge_statement(target: str, staging: str, columns: list[str], keys: list[str]) -> str:
+    """SQL MERGE of ``staging`` into ``target`` on ``keys``: matched rows take
+    every other column from staging, NULLs included; new keys are inserted."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    return (
+        f"MERGE INTO {target} t USING {staging} s ON {on} "
+        f"WHEN MATCHED THEN UPDATE SET {updates} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
+        f"VALUES ({', '.join('s.' + c for c in columns)})"
+    )
+
+
 def merge_jdbc(
     spark: SparkSession,
     rows: DataFrame,
@@ -130,15 +143,7 @@ def merge_jdbc(
         writer = writer.option(k, v)
     writer.save()
 
-    cols = rows.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    statement = (
-        f"MERGE INTO {target} t USING {staging} s ON {on} "
-        f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) "
-        f"VALUES ({', '.join('s.' + c for c in cols)})"
-    )
+    statement = merge_statement(target, staging, rows.columns, keys)
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():

@@ -48,3 +48,14 @@ def test_snapshots(spark):
     assert table.read().count() == 2
     table.replace(df)
     assert table.snapshot_numbers() == [0, 1] and table.read().count() == 1
+
+
+def test_merge_statement():
+    from marketframe.sources.warehouse import merge_statement
+
+    sql = merge_statement("finance.daily_prices", "finance.daily_prices_stage", ["symbol", "date", "close"], ["symbol", "date"])
+    assert sql == (
+        "MERGE INTO finance.daily_prices t USING finance.daily_prices_stage s ON t.symbol = s.symbol AND t.date = s.date "
+        "WHEN MATCHED THEN UPDATE SET close = s.close "
+        "WHEN NOT MATCHED THEN INSERT (symbol, date, close) VALUES (s.symbol, s.date, s.close)"
+    )
