@@ -196,6 +196,20 @@ def fetch_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_revisions(fetch_history_bars_job(spark, folder))
 
 
+def merged_history(history: DataFrame) -> DataFrame:
+    """One bar per (symbol, date) across every accepted fetch: the values of
+    the newest fetch holding that day (ties to the greater path). Older
+    fetches fill in days that later, shorter fetches no longer cover."""
+    newest = F.max_by(F.struct("open", "high", "low", "close", "volume"), F.struct("modified_at", "path"))
+    return history.groupBy("symbol", "date").agg(newest.alias("_b")).select("symbol", "date", "_b.*")
+
+
+def merged_history_gold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold features over the merged history of all accepted fetches, a
+    longer history than the current files alone, so early frames are full."""
+    return features.gold_features(merged_history(fetch_history_bars_job(spark, folder)))
+
+
 def watchlist_coverage(file_names: DataFrame, landed: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per watched symbol: its file name, current path, status and last date."""
     last = bronze.groupBy("symbol").agg(F.max("date").alias("last_date"))

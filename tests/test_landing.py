@@ -144,3 +144,10 @@ def test_small_bodies(spark):
     bars = {r.symbol: r for r in daily.bars.bronze_bars(landing.parse_files(files)).collect()}
     assert set(bars) == {"BRK.B", "EXTRA", "DUP"}
     assert bars["DUP"].open == 1.0 and bars["DUP"].volume == 10
+
+
+def test_merged_history_gold(spark, folder, files):
+    hist = ref.bars(ref.validate(files), keep_path=True)
+    newest = hist.sort_values(["modified_at", "path"]).groupby(["symbol", "date"], as_index=False).last()
+    merged = newest[["symbol", "date", "open", "high", "low", "close", "volume"]]
+    assert_same(daily.merged_history_gold_job(spark, folder).toPandas(), ref.gold(merged), GOLD_KEYS)
