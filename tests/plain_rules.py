@@ -108,8 +108,8 @@ def gold(b: pd.DataFrame) -> pd.DataFrame:
     out = []
     for sym, g in b.groupby("symbol"):
         g = g.sort_values("date").reset_index(drop=True)
-        closes = g["close"].tolist()
-        vols = g["volume"].tolist()
+        closes = [None if pd.isna(c) else float(c) for c in g["close"].tolist()]
+        vols = [None if pd.isna(v) else int(v) for v in g["volume"].tolist()]
         rets = []
         for i in range(len(g)):
             prev = closes[i - 1] if i > 0 else None
@@ -126,7 +126,8 @@ def gold(b: pd.DataFrame) -> pd.DataFrame:
                 vol = math.sqrt(sum((x - m) ** 2 for x in r20) / (len(r20) - 1))
             out.append(
                 (
-                    sym, g["date"][i], g["open"][i], g["high"][i], g["low"][i], closes[i], vols[i], prev,
+                    sym, g["date"][i], g["open"][i], g["high"][i], g["low"][i], closes[i],
+                    vols[i], prev,
                     _round(change, 4), _round(ret, 4),
                     _round(sum(w7) / len(w7), 4) if w7 else None,
                     _round(sum(w20) / len(w20), 4) if w20 else None,
