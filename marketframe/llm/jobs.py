@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, decontaminate, html_text, quality, toxicity, warc
+from marketframe.llm import bpe, decontaminate, html_text, neighbours, quality, toxicity, warc
 from marketframe.session import run_folder
 from marketframe.sources.tables import read_table
 
@@ -68,6 +68,12 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector, among all."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's main text."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
