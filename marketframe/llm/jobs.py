@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, decontaminate, html_text, neighbours, quality, toxicity, warc
+from marketframe.llm import bpe, decontaminate, html_text, neighbours, quality, repeats, toxicity, warc
 from marketframe.session import run_folder
 from marketframe.sources.tables import read_table
 
@@ -74,6 +74,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one has, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's main text."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
