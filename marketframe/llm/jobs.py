@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, decontaminate, html_text, neighbours, quality, repeats, toxicity, warc
+from marketframe.llm import bpe, decontaminate, html_text, near_copies, neighbours, quality, repeats, toxicity, warc
 from marketframe.session import run_folder
 from marketframe.sources.tables import read_table
 
@@ -68,6 +68,11 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingle count and group of near copies."""
+    return near_copies.components(read_table(spark, folder, "documents"), run_folder(spark, "near_copy_groups"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector, among all."""
     vectors = read_table(spark, folder, "embeddings")
