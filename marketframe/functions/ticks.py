@@ -35,7 +35,7 @@ def _quoted(text: Column, key: str) -> Column:
 
 def tick_document(text: Column) -> Column:
     """The message text parsed once into (symbol, price, timestamp)."""
-    return F.from_json(text, _TICK_JSON)
+    return F.from_json(text, _TICK_JSON, {"allowNonNumericNumbers": "false"})
 
 
 def tick_fields(text: Column, doc: Column) -> list[Column]:
