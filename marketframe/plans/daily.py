@@ -9,6 +9,7 @@ return what they wrote, read back, so the result is the stored layer.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,18 +232,10 @@ def watchlist_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_counts(landed: DataFrame, bronze: DataFrame, silver: DataFrame, gold: DataFrame, stored: DataFrame) -> DataFrame:
-    """Row counts of every layer in one job over the union of the layers."""
-    parts = [
-        landed.select(F.lit("landing").alias("layer")),
-        bronze.select(F.lit("bronze").alias("layer")),
-        silver.select(F.lit("silver").alias("layer")),
-        gold.select(F.lit("gold").alias("layer")),
-        stored.select(F.lit("warehouse").alias("layer")),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("layer").agg(F.count(F.lit(1)).alias("n_rows"))
+    """Row counts of every layer; an empty layer counts 0."""
+    layers = {"landing": landed, "bronze": bronze, "silver": silver, "gold": gold, "warehouse": stored}
+    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("layer"), "n_rows") for name, df in layers.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
