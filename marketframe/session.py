@@ -25,17 +25,19 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for snapshots, sinks and stream checkpoints.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name storage
-    every executor can reach. Only when the session leaves it unset (local
-    runs, tests) is a fresh local folder chosen and set.
+    This is ``spark.checkpoint.dir``, which must name storage that every
+    executor can reach. Only a session on one machine may leave it unset; it
+    then gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="marketframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
