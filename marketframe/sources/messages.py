@@ -4,82 +4,21 @@ Both give a streaming DataFrame with the Kafka source's columns (key, value,
 topic, partition, offset, timestamp, timestampType), ``timestamp`` being the
 broker append time as a wall-clock UTC timestamp.
 
-The replay feeds a stored log back through the same streaming job, one fixed
-slice of broker time per micro-batch, which is what a processing-time
-trigger of that length sees on a live topic. A tiny Python source emits one
-row per slice index and remembers nothing itself: its offsets are the slice
-indices, checkpointed by Spark, so a restarted query resumes at the next
-slice. Each slice row is joined to the log on its slice column; the messages
-themselves never leave the executors.
+A stored log is replayed through Spark's file source: it is written as one
+file per slice of broker time, dated by that slice, and the stream takes one
+file per micro-batch, oldest first. That is what a processing-time trigger of
+the slice's length sees on a live topic. Spark checkpoints which files it has
+read, so a restarted query resumes at the next slice.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
+from marketframe.schemas import MESSAGE_SCHEMA
 from marketframe.session import ensure_utc
 
-# Python workers receive this module's functions by value, so executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CLOCK_FORMAT = "marketframe_slice_clock"
-
-
-class SliceClock(DataSource):
-    """Streaming source of slice indices ``first`` .. ``last``, one per
-    micro-batch, then idle. With ``gaps`` every slice is followed by an empty
-    micro-batch (see replay_messages)."""
-
-    @classmethod
-    def name(cls) -> str:
-        return CLOCK_FORMAT
-
-    def schema(self) -> str:
-        return "slice long"
-
-    def simpleStreamReader(self, schema):
-        gaps = str(self.options.get("gaps", "false")).lower() == "true"
-        return _ClockReader(int(self.options["first"]), int(self.options["last"]), gaps)
-
-
-class _ClockReader(SimpleDataSourceStreamReader):
-    """Offsets are steps; step s is slice ``first + s`` without gaps, and
-    slice ``first + s // 2`` (even s) or an empty step (odd s) with gaps."""
-
-    def __init__(self, first: int, last: int, gaps: bool):
-        self.first = first
-        self.last = last
-        self.per_slice = 2 if gaps else 1
-
-    def _rows(self, step: int) -> list:
-        if step % self.per_slice:
-            return []
-        return [(self.first + step // self.per_slice,)]
-
-    def initialOffset(self) -> dict:
-        return {"step": 0}
-
-    def read(self, start: dict):
-        step = int(start["step"])
-        if step >= (self.last - self.first + 1) * self.per_slice:
-            return iter([]), start
-        return iter(self._rows(step)), {"step": step + 1}
-
-    def readBetweenOffsets(self, start: dict, end: dict):
-        rows = []
-        for step in range(int(start["step"]), int(end["step"])):
-            rows += self._rows(step)
-        return iter(rows)
-
-    def commit(self, end: dict) -> None:
-        return None
-
 
 def kafka_messages(
     spark: SparkSession,
@@ -115,26 +54,26 @@ def slice_range(log: DataFrame, slice_s: int) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
-def replay_messages(
-    spark: SparkSession, log: DataFrame, slice_s: int, first: int, last: int, gaps: bool = False
-) -> DataFrame:
-    """Replay ``log`` as a stream, one slice of broker time per micro-batch,
-    from slice ``first`` through slice ``last``.
-
-    Spark filters late rows of a stateful aggregation with the watermark of
-    the previous micro-batch. A live stream's triggers see that lag, but a
-    replay meant to give each slice the watermark of all earlier slices
-    needs ``gaps``: an empty micro-batch after every slice carries the
-    watermark forward before the next slice arrives."""
+def append_slices(log: DataFrame, folder: str, slice_s: int, first: int, last: int) -> None:
+    """Add the slices ``first`` to ``last`` of ``log`` to the message files in
+    ``folder``, one file each, dated by the slice. One task writes a slice, so
+    ``slice_s`` bounds what it holds. Files are written beside the folder and
+    then moved into it, so a stream never sees half a file; the store must let
+    file times be set."""
+    spark = log.sparkSession
+    sliced = log.select(*MESSAGE_SCHEMA.names, slice_of(F.col("timestamp"), slice_s).alias("slice")).where(F.col("slice").between(first, last))
+    written = f"{folder}-{first}"
+    sliced.repartition("slice").write.partitionBy("slice").parquet(written)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(path(folder))
+    for number in range(first, last + 1):
+        for part, file in enumerate(store.globStatus(path(f"{written}/slice={number}/part-*")) or []):
+            store.setTimes(file.getPath(), number * slice_s * 1000, -1)
+            store.rename(file.getPath(), path(f"{folder}/{number}-{part}.parquet"))
+
+
+def replay_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message files in ``folder`` as a stream, one slice per micro-batch."""
     ensure_utc(spark)
-    spark.dataSource.register(SliceClock)
-    clock = (
-        spark.readStream.format(CLOCK_FORMAT)
-        .option("first", first)
-        .option("last", last)
-        .option("gaps", str(gaps).lower())
-        .load()
-    )
-    tagged = log.withColumn("_slice", slice_of(F.col("timestamp"), slice_s))
-    joined = F.broadcast(clock).join(tagged, clock["slice"] == tagged["_slice"])
-    return joined.select(*log.columns)
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketframe.operators.ticks import TRIGGER_S
 from marketframe.session import ensure_utc, run_folder
 from marketframe.sources import tables
-from marketframe.sources.messages import replay_messages, slice_range
+from marketframe.sources.messages import append_slices, replay_messages, slice_range
 from marketframe.streaming import last_n, windowed
 from marketframe.streaming.sinks import BatchSink
 
@@ -22,28 +22,28 @@ LAST_N_SLICE_S = 900
 RESTART_AFTER_S = 1800
 
 
-# Messages per state partition when sizing a new stream's state.
-MESSAGES_PER_STATE_PARTITION = 2_000_000
+# State partitions of the windowed stream. A checkpoint keeps the number for the
+# life of its query, so choose it for what the topic may grow to.
+STATE_PARTITIONS = 4
 
 
-def state_partitions(spark: SparkSession, log: DataFrame) -> int:
-    """State partitions for a new stream over ``log``: enough for the data,
-    at most the session's shuffle partitions. The checkpoint keeps the
-    number for the life of the query."""
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(ceiling, -(-log.count() // MESSAGES_PER_STATE_PARTITION)))
-
-
-def start_sized(spark: SparkSession, partitions: int, start, codegen: bool = True):
+def start_sized(spark: SparkSession, partitions: int, start, watermarked: bool = False):
     """Call ``start()`` with settings for a replayed stream.
 
     A stream takes a copy of the session's settings when it starts, so these
-    apply to that query only. The shuffle partitions fix its state
-    partitions for the life of the checkpoint. Pass ``codegen=False`` for a
-    watermarked stream of many small micro-batches: each plans anew with its
-    own watermark literal, so generated code would be recompiled every time
-    and compiling would cost more than running."""
-    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.codegen.wholeStage": str(codegen).lower()}
+    apply to that query only. The shuffle partitions fix its state partitions
+    for the life of the checkpoint. A ``watermarked`` stream has one stateful
+    operator, which then drops late rows by the watermark of all earlier
+    micro-batches, without empty ones in between; and as each micro-batch has
+    its own watermark in its plan, generated code would be compiled anew every
+    time and cost more than it saves."""
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if watermarked:
+        settings |= {
+            "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.codegen.wholeStage": "false",
+        }
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -60,28 +60,33 @@ def start_sized(spark: SparkSession, partitions: int, start, codegen: bool = Tru
 class WindowedRun:
     """One windowed-average stream over a replayed log, with its sink."""
 
-    def __init__(self, spark: SparkSession, log: DataFrame, job: str, trigger_s: int = TRIGGER_S):
+    def __init__(self, spark: SparkSession, log: DataFrame, job: str, trigger_s: int = TRIGGER_S, partitions: int = STATE_PARTITIONS):
         ensure_utc(spark)
         self.spark = spark
         self.log = log
         self.trigger_s = trigger_s
+        self.partitions = partitions
         root = run_folder(spark, job)
         self.sink = BatchSink(f"{root}/sink")
+        self.messages = f"{root}/messages"
         self.checkpoint = f"{root}/checkpoint"
         self.first, self.last = slice_range(log, trigger_s)
-        self.partitions = state_partitions(spark, log)
+        self.next = self.first
 
     def run(self, last: int | None = None) -> None:
-        """Run (or resume) the query through slice ``last``, then stop."""
-        stream = replay_messages(
-            self.spark, self.log, self.trigger_s, self.first, self.last if last is None else last, gaps=True
-        )
-        averages = windowed.windowed_averages(stream)
+        """Send the messages up to slice ``last``, run (or resume) the query
+        until it has read them, then stop it."""
+        last = self.last if last is None else last
+        if last < self.next:
+            return
+        append_slices(self.log, self.messages, self.trigger_s, self.next, last)
+        self.next = last + 1
+        averages = windowed.windowed_averages(replay_messages(self.spark, self.messages))
         query = start_sized(
             self.spark,
             self.partitions,
             lambda: windowed.start_update_query(averages, self.sink, self.checkpoint),
-            codegen=False,
+            watermarked=True,
         )
         windowed.drain(query)
 
@@ -90,28 +95,21 @@ class WindowedRun:
         return rows.withColumn("batch_start", windowed.batch_start(F.col("last_arrival"), self.trigger_s))
 
 
-_COMPLETED: dict[tuple[str, str], WindowedRun] = {}
-
-
-def completed_run(spark: SparkSession, folder: str) -> WindowedRun:
-    """The windowed stream over ``folder``'s message log, run to the end once
-    per session; its sink serves both the current values and the revisions."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _COMPLETED:
-        run = WindowedRun(spark, tables.tick_messages(spark, folder), "tick_window_stream")
-        run.run()
-        _COMPLETED[key] = run
-    return _COMPLETED[key]
+def completed_run(spark: SparkSession, folder: str, job: str) -> WindowedRun:
+    """The windowed stream over ``folder``'s message log, run to the end."""
+    run = WindowedRun(spark, tables.tick_messages(spark, folder), job)
+    run.run()
+    return run
 
 
 def tick_window_average_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each window's current average after streaming the whole log."""
-    return windowed.latest_revisions(completed_run(spark, folder).revisions())
+    return windowed.latest_revisions(completed_run(spark, folder, "tick_window_average_stream").revisions())
 
 
 def tick_window_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision the update-mode stream appended, with its batch start."""
-    return completed_run(spark, folder).revisions().select("symbol", "rolling_avg", "tick_timestamp", "batch_start")
+    return completed_run(spark, folder, "tick_window_revisions").revisions().select("symbol", "rolling_avg", "tick_timestamp", "batch_start")
 
 
 def tick_window_restart_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +134,10 @@ def tick_last_n_stream_job(spark: SparkSession, folder: str, slice_s: int = LAST
     # The state function is Python work per tick, so it gets the session's
     # full parallelism rather than a size-based state partition count.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for upto in (middle, last):
-        stream = last_n.last_n_stream(replay_messages(spark, log, slice_s, first, upto))
+    for start, end in ((first, middle), (middle + 1, last)):
+        if end < start:
+            continue
+        append_slices(log, f"{root}/messages", slice_s, start, end)
+        stream = last_n.last_n_stream(replay_messages(spark, f"{root}/messages"))
         windowed.drain(start_sized(spark, partitions, lambda: last_n.start_append_query(stream, sink, checkpoint)))
     return sink.read(spark, last_n.LAST_N_SCHEMA).drop("batch_id")

@@ -54,12 +54,7 @@ def start_update_query(
     name: str | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` in update mode, appending each micro-batch to
-    ``sink``. Offsets, watermark and window state live in ``checkpoint``.
-
-    Spark filters late rows with the watermark of the previous micro-batch
-    and evicts with the current one; the no-data micro-batch it runs after a
-    watermark advance brings the filter up to date before the next data
-    arrives, so those batches must stay enabled (the default)."""
+    ``sink``. Offsets, watermark and window state live in ``checkpoint``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if trigger_s:
         writer = writer.trigger(processingTime=f"{trigger_s} seconds")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import ticks
 from marketframe.schemas import MESSAGE_SCHEMA
 from marketframe.session import run_folder
-from marketframe.sources.messages import replay_messages, slice_range
+from marketframe.sources.messages import append_slices, replay_messages, slice_range
 from marketframe.streaming import jobs, last_n, windowed
 from marketframe.streaming.sinks import BatchSink
 from tests.helpers import assert_same
@@ -90,8 +90,10 @@ def test_last_n_stream_resumes_state(spark):
     sink = BatchSink(run_folder(spark, "lastn") + "/sink")
     checkpoint = run_folder(spark, "lastn") + "/ck"
     first, last = slice_range(log, 10)
-    for upto in (first + 2, last):
-        stream = last_n.last_n_stream(replay_messages(spark, log, 10, first, upto))
+    messages = run_folder(spark, "lastn") + "/messages"
+    for start, end in ((first, first + 2), (first + 3, last)):
+        append_slices(log, messages, 10, start, end)
+        stream = last_n.last_n_stream(replay_messages(spark, messages))
         windowed.drain(last_n.start_append_query(stream, sink, checkpoint))
     got = sink.read(spark, last_n.LAST_N_SCHEMA).drop("batch_id")
     expected = ticks.last_n_average(ticks.parse_ticks(log))
