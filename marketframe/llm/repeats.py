@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from marketframe.llm.words import hash_windows, hash_words, split_words
 
 #: Words of the shortest passage that counts, and of an anchor.
-WINDOW, ANCHOR = 13, 7
+WINDOW, ANCHOR = 13, 5
 
 
 def version(text: str | None) -> int:
     """Tells apart the texts of rows that share a doc_id."""
-    return zlib.crc32((text or "").encode()) & 0x7FFFFFFF
+    return zlib.crc32((text or "").encode()) & 0xFFFF
 
 
 def anchors(words: list[bytes], window: int = WINDOW, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
