@@ -9,10 +9,14 @@ most shingles outside a list of frequent ones go first. That order is the same
 for all sets, so similar ones still share a signature, while a phrase that many
 texts use makes none by itself.
 
-Sets that share a signature are compared exactly. Each group of them is first
-compared with one of its members, which joins most true groups at once; only
-members that are then still apart are compared with each other, and only if
-their sizes and a coarse profile allow the similarity. No true link is lost.
+Sets that share a signature are compared exactly, but not all with all. Each
+group is first compared with one of its members, which joins most true groups at
+once. What is then still apart is compared with the group's most typical member,
+the one with the fewest shingles of its own. How far sets x and y are from that
+member c, and how many shingles nobody else has, bounds how near they can be: they
+differ in at least ``far(x) - (far(y) - 2 * own(y))`` shingles, as those that only
+y has make y differ from both c and x. Only pairs that these bounds leave open are
+compared. No true link is lost.
 
 Shingles are 64-bit hashes of five lower-case words; a shorter text is one
 shingle. Null and empty texts have none and link with nothing.
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +44,6 @@ SLACK = 1.3
 BAND = 2.0
 #: Documents searched for frequent shingles, and how many of them must use one.
 FREQUENT_SAMPLE, FREQUENT = 20_000, 20
-#: Counts in a set's coarse profile.
-PROFILE = 32
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -104,9 +106,9 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
 
 
 def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id, and its signatures with a
-    profile, unless the same task has met an equal set before."""
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, signatures array<long>, profile binary"
+    """Per document: doc_id, n_shingles, set_id, and its signatures, unless the
+    same task has met an equal set before."""
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, signatures array<long>"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met: set[int] = set()
@@ -116,21 +118,19 @@ def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 found = shingles(text)
                 own = set_id(found)
                 if own in met or not len(found):
-                    rows.append((doc_id, len(found), own, None, None))
+                    rows.append((doc_id, len(found), own, None))
                     continue
                 met.add(own)
-                profile = np.bincount((found >> np.uint64(40)).astype(np.int64) % PROFILE, minlength=PROFILE)
-                rows.append((doc_id, len(found), own, signatures(found, frequent).view(np.int64), np.minimum(profile, 65535).astype(np.uint16).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "signatures", "profile"])
+                rows.append((doc_id, len(found), own, signatures(found, frequent).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "signatures"])
 
     return documents.select("doc_id", "text").mapInPandas(run, schema)
 
 
-def verify(pairs: DataFrame, documents: DataFrame, described: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a and b, set ids) that are similar, compared
-    shingle by shingle. Each set's text is read from one of its documents."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = described.where("doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id")
+def read_sets(wanted: DataFrame, documents: DataFrame, described: DataFrame) -> DataFrame:
+    """set_id and ``shingles`` (packed) of the ``wanted`` set_ids, each read from
+    the text of one of its documents."""
+    holders = described.where("doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted.distinct(), "set_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,29 +138,68 @@ def verify(pairs: DataFrame, documents: DataFrame, described: DataFrame) -> Data
             yield pd.DataFrame({"set_id": [set_id(f) for f in found], "shingles": [f.tobytes() for f in found]})
 
     texts = documents.select("doc_id", "text").join(holders, "doc_id").select("text")
-    sets = texts.mapInPandas(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return texts.mapInPandas(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(LINK[1] * common >= LINK[0] * (len(x) + len(y) - common))
-        return pd.Series(out)
 
+@F.pandas_udf(T.LongType())
+def _difference(left: pd.Series, right: pd.Series) -> pd.Series:
+    out = []
+    for x, y in zip(left, right):
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        out.append(len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True)))
+    return pd.Series(out, dtype="int64")
+
+
+def within(differing: Column, sizes: Column) -> Column:
+    """Whether sets that differ in so many shingles, and have ``sizes`` together,
+    are similar."""
+    return differing * (LINK[0] + LINK[1]) <= sizes * (LINK[1] - LINK[0])
+
+
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a and b, set ids) with ``far``, the number of shingles that one
+    of the two has alone, and whether they are ``similar``."""
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(one, "a").join(other, "b").where(similar("left", "right")).select("a", "b")
+    both = pairs.join(one, "a").join(other, "b")
+    measured = both.select("a", "b", _difference("left", "right").alias("far"), ((F.length("left") + F.length("right")) / 8).alias("sizes"))
+    return measured.select("a", "b", "far", within(F.col("far"), F.col("sizes")).alias("similar"))
 
 
-@F.pandas_udf(T.BooleanType())
-def _may_link(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether two profiles leave room for the similarity: sets differ at least
-    by as much as their profiles do."""
-    x = np.frombuffer(b"".join(left), np.uint16).reshape(-1, PROFILE).astype(np.int64)
-    y = np.frombuffer(b"".join(right), np.uint16).reshape(-1, PROFILE).astype(np.int64)
-    return pd.Series((LINK[0] + LINK[1]) * np.abs(x - y).sum(axis=1) <= x.sum(axis=1) + y.sum(axis=1))
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """Per set_id, in how many shingles (``own``) it differs from all other
+    ``sets``. Sets without any are left out."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.frombuffer(s, np.int64) for s in batch["shingles"]]
+            if found:
+                yield pd.DataFrame({"set_id": np.repeat(batch["set_id"].to_numpy(), [len(f) for f in found]), "shingle": np.concatenate(found)})
+
+    holders = sets.mapInPandas(run, "set_id long, shingle long").groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+    return holders.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("own"))
+
+
+def open_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs of sets (a < b) of one pivot but different components that may be
+    similar, judged by how ``far`` each is from the ``pivot`` and how many shingles
+    are its ``own``."""
+    placed = placed.withColumn("shift", F.col("far") - 2 * F.col("own"))
+    group = placed.groupBy("pivot").agg(F.max("shift").alias("reach"), F.max("size").alias("largest"), F.max(F.when(F.col("set_id") == F.col("pivot"), F.col("component"))).alias("centre"))
+    # Of two sets in different components, one at least is not in the pivot's. The
+    # pivot itself has been compared with all of them.
+    sizes = F.col("size") + F.least(F.col("size") * LINK[1] / LINK[0], F.col("largest"))
+    seeking = placed.join(group, "pivot").where((F.col("component") != F.col("centre")) & within(F.col("far") - F.col("reach"), sizes) & within(F.col("own"), sizes))
+    x, y = seeking.alias("x"), placed.where("set_id != pivot").alias("y")
+    sizes = F.col("x.size") + F.col("y.size")
+    may_link = (
+        within(F.abs(F.col("x.size") - F.col("y.size")), sizes)
+        & within(F.col("x.own") + F.col("y.own"), sizes)
+        & within(F.col("x.far") - F.col("y.shift"), sizes)
+        & within(F.col("y.far") - F.col("x.shift"), sizes)
+    )
+    met = x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.component") != F.col("y.component")) & may_link)
+    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
 def components(documents: DataFrame, folder: str) -> DataFrame:
@@ -180,22 +219,33 @@ def components(documents: DataFrame, folder: str) -> DataFrame:
 
     # Each group against its first member.
     pairs = stored(shared.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
-    links = stored(verify(pairs, documents, described), "links")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    links = stored(compare(pairs, read_sets(ends, documents, described)).where("similar").select("a", "b"), "links")
     joined = connected_components(links, f"{folder}/joined")
 
-    # Then whatever shares a signature and is still apart.
-    labelled = shared.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    split = labelled.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group)).where("low < high")
-    profiles = described.where("profile IS NOT NULL").groupBy("set_id").agg(F.first("profile").alias("profile"))
-    apart = stored(split.join(profiles, "set_id").select("signature", "set_id", "size", "component", "profile"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    near_size = (F.col("x.size") * LINK[0] <= F.col("y.size") * LINK[1]) & (F.col("y.size") * LINK[0] <= F.col("x.size") * LINK[1])
-    met = x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.component") != F.col("y.component")) & near_size)
-    possible = met.where(_may_link("x.profile", "y.profile")).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    rest = stored(possible.join(pairs, ["a", "b"], "left_anti"), "rest")
+    def still_apart(members: DataFrame, key: str) -> DataFrame:
+        """``members`` of groups (rows of one ``key``) with several components."""
+        group = Window.partitionBy(key)
+        labelled = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        return labelled.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group)).where("low < high").drop("low", "high")
+
+    # Then what is still apart against the most typical member.
+    apart = stored(still_apart(shared.drop("first"), "signature").drop("component"), "apart")
+    sets = stored(read_sets(apart.select("set_id"), documents, described), "sets")
+    members = apart.join(own_shingles(sets), "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    pivots = members.groupBy("signature").agg(F.min_by("set_id", F.struct(F.col("own") / F.col("size"), "set_id")).alias("pivot"))
+    # Signatures of one pivot are one group from here on, so that pairs meet once.
+    members = stored(members.join(pivots, "signature").select("pivot", "set_id", "size", "own").distinct(), "members")
+    distances = stored(compare(members.where("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")), sets), "distances")
+    links = stored(links.unionAll(distances.where("similar").select("a", "b")), "more_links")
+    joined = connected_components(links, f"{folder}/more_joined")
+
+    # Then the pairs that may be similar in spite of their distances from it.
+    known_far = distances.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), "far")
+    placed = stored(still_apart(members, "pivot").join(known_far, ["pivot", "set_id"], "left").withColumn("far", F.coalesce("far", F.lit(0))), "placed")
+    rest = stored(compare(open_pairs(placed), sets).where("similar").select("a", "b"), "rest")
     if not rest.isEmpty():
-        links = stored(links.unionAll(verify(rest, documents, described)), "all_links")
-        joined = connected_components(links, f"{folder}/all_joined")
+        joined = connected_components(stored(links.unionAll(rest), "all_links"), f"{folder}/all_joined")
 
     known = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     known = known.join(joined, known["set_id"] == joined["node"], "left").select("set_id", "least", F.coalesce("component", "set_id").alias("component"))
