@@ -27,30 +27,30 @@ DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 WHOLE_PATTERN = r"^[0-9]+$"
 
-_ENVELOPE = f"struct<`{SERIES_KEY}`: string>"
-
-
-def series_text(body: Column) -> Column:
-    """The series value as JSON text; NULL when the body is not a JSON object
-    or has no series (a quota note, an error message, truncated text)."""
-    return F.from_json(body, _ENVELOPE, {"mode": "PERMISSIVE"})[SERIES_KEY]
-
-
 _DAY_STRUCT = "struct<" + ", ".join(f"`{f}`: string" for f in DAY_FIELDS) + ">"
-_TYPED_SERIES = f"map<string, {_DAY_STRUCT}>"
+_END = "end of body"
+_ENVELOPE = f"array<struct<`{SERIES_KEY}`: map<string, string>, `{_END}`: boolean>>"
+
 
+def parsed_body(body: Column) -> Column:
+    """The body parsed once, as the first element of an array that ends with a
+    marker, so that text after the JSON object shows."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":true}}]')), _ENVELOPE)
 
-def typed_series(text: Column) -> Column:
-    """The series parsed as date key -> struct of the five fields as text.
 
-    Repeated keys are kept in order of appearance. NULL when some day is not
-    a JSON object; other keys inside a day are ignored."""
-    return F.from_json(text, _TYPED_SERIES)
+def series_days(parsed: Column) -> Column:
+    """The series of a parsed_body() column: date key -> the day's JSON text, with
+    repeated keys in order of appearance. NULL when the body is not one JSON
+    object or has no object as its series (a quota note, an error message,
+    truncated text)."""
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END]
+    return F.when(whole, F.get(parsed, F.lit(0))[SERIES_KEY])
 
 
-def series_keys(text: Column) -> Column:
-    """All date keys of the series in order, repeats included."""
-    return F.json_object_keys(text)
+def typed_days(days: Column) -> Column:
+    """(key, pos, day) structs with each day's text parsed into its five fields;
+    they are NULL where the day is not an object."""
+    return F.transform(days, lambda d: F.struct(d["key"].alias("key"), d["pos"].alias("pos"), F.from_json(d["day"], _DAY_STRUCT).alias("day")))
 
 
 def positioned(typed: Column) -> Column:

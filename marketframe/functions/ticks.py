@@ -7,11 +7,9 @@ so a price sent as a string, a symbol sent as a number, or a timestamp that
 is not a local date-time become NULL, and a value that is not a JSON object
 makes all three NULL.
 
-Decoding is one ``from_json`` per message (Jackson, inside the JVM). It
-yields a JSON number as a double only when the token is a number, and NULL
-fields for text that is not a JSON object; for the two text fields it would
-also accept a number's text, so a cheap pattern on the raw message checks
-that their values are quoted.
+Decoding is one ``from_json`` per message, inside the JVM. The text fields are
+read as variants, which know their JSON type. The message is parsed as the first
+element of an array that ends with a marker, so text after the object shows.
 """
 
 from __future__ import annotations
@@ -25,40 +23,36 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 # Event time as published: always six fraction digits, UTC, no offset.
 PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_TICK_JSON = "symbol string, price double, timestamp string"
+_END = "end of message"
+_TICK_JSON = f"array<struct<symbol: variant, price: double, timestamp: variant, `{_END}`: boolean>>"
 
 
-def _quoted(text: Column, key: str) -> Column:
-    """True when ``key`` is followed by a JSON string value in ``text``."""
-    return text.rlike(r'"' + key + r'"\s*:\s*"')
+def _text_value(value: Column) -> Column:
+    """The text of a JSON string; NULL for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def tick_document(text: Column) -> Column:
-    """The message text parsed once into (symbol, price, timestamp)."""
-    return F.from_json(text, _TICK_JSON, {"allowNonNumericNumbers": "false"})
-
-
-def tick_fields(text: Column, doc: Column) -> list[Column]:
-    """symbol, price, timestamp_text and tick_timestamp from a message's text
-    and its parsed document. Pass ``doc`` as a column reference: the fields
-    sit in conditional branches, which do not share a repeated parse."""
-    symbol = F.when(_quoted(text, "symbol"), doc["symbol"])
-    ts_text = F.when(_quoted(text, "timestamp"), doc["timestamp"])
+    """The message text parsed once: its object, then the end marker."""
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    return F.from_json(marked, _TICK_JSON, {"allowNonNumericNumbers": "false"})
+
+
+def tick_fields(doc: Column) -> list[Column]:
+    """symbol, price, timestamp_text and tick_timestamp of a parsed message.
+    Pass ``doc`` as a column reference: the fields sit in conditional branches,
+    which do not share a repeated parse."""
+    whole = (F.size(doc) == 2) & F.get(doc, F.lit(1))[_END]
+    tick = F.get(doc, F.lit(0))
+    ts_text = F.when(whole, _text_value(tick["timestamp"]))
     return [
-        symbol.alias("symbol"),
-        doc["price"].alias("price"),
+        F.when(whole, _text_value(tick["symbol"])).alias("symbol"),
+        F.when(whole, tick["price"]).alias("price"),
         ts_text.alias("timestamp_text"),
         parse_event_time(ts_text).alias("tick_timestamp"),
     ]
 
 
-def decode_tick(value: Column) -> Column:
-    """Binary message -> struct(symbol, price, timestamp_text, tick_timestamp),
-    as one expression; prefer tick_document and tick_fields on large data."""
-    text = value.cast("string")
-    return F.struct(*tick_fields(text, tick_document(text)))
-
-
 def parse_event_time(text: Column) -> Column:
     """ISO local date-time text -> TIMESTAMP in the (UTC) session zone."""
     return F.when(

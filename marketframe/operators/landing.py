@@ -48,24 +48,22 @@ def parse_files(files: DataFrame) -> DataFrame:
     once per row: Catalyst keeps an expensive expression in its own
     projection when it is referenced more than once.
     """
-    step = series_files(files).withColumn("_series", series.series_text(F.col("body")))
-    step = step.withColumn("_keys", series.series_keys(F.col("_series")))
-    step = step.withColumn("_typed", F.when(F.col("_keys").isNotNull(), series.typed_series(F.col("_series"))))
-    step = step.withColumn("_ordered", series.positioned(F.col("_typed")))
-    step = step.withColumn("days", series.last_occurrences(F.col("_ordered")))
-    has_series = F.col("_keys").isNotNull()
-    all_valid = F.col("_typed").isNotNull() & F.forall(
-        F.col("days"), lambda d: series.day_is_valid(d["key"], d["day"])
-    )
+    step = series_files(files).withColumn("_parsed", series.parsed_body(F.col("body")))
+    step = step.withColumn("_series", series.series_days(F.col("_parsed")))
+    step = step.withColumn("_ordered", series.positioned(F.col("_series")))
+    step = step.withColumn("_last", series.last_occurrences(F.col("_ordered")))
+    step = step.withColumn("days", series.typed_days(F.col("_last")))
+    has_series = F.col("_series").isNotNull()
+    all_valid = F.forall(F.col("days"), lambda d: series.day_is_valid(d["key"], d["day"]))
     return (
         step.withColumn(
             "reason",
-            F.when(~has_series, F.lit(NO_SERIES)).when(~F.coalesce(all_valid, F.lit(True)) | F.col("_typed").isNull(), F.lit(BAD_DAY)),
+            F.when(~has_series, F.lit(NO_SERIES)).when(~F.coalesce(all_valid, F.lit(True)), F.lit(BAD_DAY)),
         )
         .withColumn("accepted", F.col("reason").isNull())
-        .withColumn("n_days", F.when(has_series, F.size(F.array_distinct("_keys")).cast("bigint")))
+        .withColumn("n_days", F.when(has_series, F.size(F.array_distinct(F.map_keys("_series"))).cast("bigint")))
         .withColumn("days", F.when(F.col("accepted"), F.col("days")))
-        .drop("_series", "_keys", "_typed", "_ordered")
+        .drop("_parsed", "_series", "_ordered", "_last")
     )
 
 

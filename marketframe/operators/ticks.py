@@ -37,7 +37,7 @@ def parse_ticks(messages: DataFrame, keep_text: bool = False) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("_text")
     )
     step = step.withColumn("_doc", codec.tick_document(F.col("_text")))
-    fields = codec.tick_fields(F.col("_text"), F.col("_doc"))
+    fields = codec.tick_fields(F.col("_doc"))
     cols = ["partition", "offset", fields[0], fields[1], fields[3], "arrival"]
     if keep_text:
         cols.append(fields[2])

@@ -126,6 +126,9 @@ def test_small_bodies(spark):
     }
     dup = '{"Time Series (Daily)": {"2024-01-02": {"1. open": "9"}, "2024-01-02": %s}}' % json.dumps(DAY)
     bodies["landing/fetched=2024-07-01/dup_daily_raw.json"] = dup
+    bodies["landing/fetched=2024-07-01/dupbad_daily_raw.json"] = dup.replace('{"1. open": "9"}', '"x"')
+    bodies["landing/fetched=2024-07-01/text_daily_raw.json"] = json.dumps({"Time Series (Daily)": "{}"})
+    bodies["landing/fetched=2024-07-01/more_daily_raw.json"] = _series({"2024-01-02": DAY}) + " more"
     rows = [(p, when, len(b.encode()), b) for p, b in bodies.items()]
     files = spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length bigint, body string")
     got = {r.symbol: (r.accepted, r.reason, r.n_days) for r in landing.validate_files(files).collect()}
@@ -140,9 +143,12 @@ def test_small_bodies(spark):
         "TRUNC": (False, "no_series", None),
         "EXTRA": (True, None, 1),
         "DUP": (True, None, 1),
+        "DUPBAD": (True, None, 1),
+        "TEXT": (False, "no_series", None),
+        "MORE": (False, "no_series", None),
     }
     bars = {r.symbol: r for r in daily.bars.bronze_bars(landing.parse_files(files)).collect()}
-    assert set(bars) == {"BRK.B", "EXTRA", "DUP"}
+    assert set(bars) == {"BRK.B", "EXTRA", "DUP", "DUPBAD"}
     assert bars["DUP"].open == 1.0 and bars["DUP"].volume == 10
 
 

@@ -37,6 +37,10 @@ def test_decoding_cases(spark):
         "null",
         "",
         '{"symbol":"A","price":2',
+        '{"symbol":7,"price":2,"x":{"symbol":"Z"}}',
+        '{"symbol":"A","price":"NaN"}',
+        '{"symbol":"A","price":2} more',
+        '{"symbol":"A","price":2},{"symbol":"B","price":3}',
     ]
     got = [(r.symbol, r.price, r.tick_timestamp) for r in ticks.parse_ticks(messages(spark, vals)).orderBy("offset").collect()]
     assert got == [
@@ -50,6 +54,10 @@ def test_decoding_cases(spark):
         (None, None, None),
         (None, None, None),
         (None, None, None),
+        (None, 2.0, None),
+        ("A", None, None),
+        (None, None, None),
+        (None, None, None),
     ]
 
 
