@@ -54,12 +54,24 @@ def model_checks(staging: DataFrame, fact: DataFrame) -> list[tuple[DataFrame, q
     return [(staging, quality.STAGING_CHECKS), (fact, quality.FACT_CHECKS)]
 
 
+def status_path(report_path: str) -> str:
+    return f"{report_path}_status"
+
+
+def run_status(spark: SparkSession, report_path: str) -> str:
+    """'passed' or 'failed', as the run that wrote the report stored it."""
+    return read_layer(spark, status_path(report_path)).first()["status"]
+
+
 def run_quality_checks(staging: DataFrame, fact: DataFrame, report_path: str, strict: bool = True) -> DataFrame:
-    """Write the nine-check report, then fail the run if any check failed
-    (``strict``). Returns the stored report."""
+    """Write the nine-check report and the run's status beside it, then raise if
+    any check failed (``strict``). Returns the stored report. A caller that does
+    not raise can exit on ``run_status(spark, report_path)``."""
     spark = staging.sparkSession
     write_layer(quality.check_report(model_checks(staging, fact)), report_path)
     report = read_layer(spark, report_path)
+    failed = F.count_if(~F.col("passed"))
+    write_layer(report.agg(F.when(failed > 0, "failed").otherwise("passed").alias("status"), failed.alias("failed_checks")), status_path(report_path))
     rows = report.collect()
     if strict:
         quality.enforce(rows)
@@ -132,8 +144,8 @@ def check_unique_key_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine checks' report, written to the run folder. Failing checks are
-    logged rather than raised so the stored report can be returned."""
+    """The nine checks' report, written to the run folder. A failing check marks
+    the stored run as failed; the report is returned all the same."""
     staging, fact = _models(spark, folder)
     path = f"{run_folder(spark, 'quality_report')}/quality_report"
     return run_quality_checks(staging, fact, path, strict=False)

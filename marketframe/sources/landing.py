@@ -46,7 +46,7 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Columns of the landing layer; ``symbol`` is its partition column.
+# Columns of the landing layer.
 LANDING_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -63,7 +63,7 @@ LANDING_SCHEMA = T.StructType(
 def store_current_files(current: DataFrame, root: str) -> None:
     """Store each symbol's current body whole in the landing layer.
 
-    The layer is a snapshot table partitioned by symbol. A new snapshot holds
+    The layer is a snapshot table. A new snapshot holds
     this batch's files and, for every symbol not in the batch, its file from
     the previous snapshot, so only the symbols fetched again are replaced and
     nothing stored is deleted.
@@ -74,9 +74,9 @@ def store_current_files(current: DataFrame, root: str) -> None:
     if table.exists():
         previous = table.read(LANDING_SCHEMA).select(*rows.columns)
         rows = previous.join(rows.select("symbol"), "symbol", "left_anti").select(*rows.columns).unionByName(rows)
-    table.replace(rows.repartition("symbol"), partition_by=["symbol"])
+    table.replace(rows)
 
 
 def read_current_files(spark: SparkSession, root: str) -> DataFrame:
-    """The landing layer, with ``symbol`` read as text, never type-inferred."""
+    """The landing layer."""
     return SnapshotTable(spark, root).read(LANDING_SCHEMA)

@@ -3,9 +3,10 @@
 A Parquet warehouse table (like every stored layer) is a root folder of snapshots,
 ``<root>/snapshot=<n>/``, each written by one Spark job commit. The current
 snapshot is the highest-numbered one whose ``_SUCCESS`` marker exists, so a
-failed write never becomes visible. Appends (the incremental load) add files
-to the current snapshot in one job commit; a merge that replaces rows writes
-the next snapshot instead, because Spark cannot overwrite a path it reads.
+failed write never becomes visible. An append (the incremental load) writes
+``snapshot=<n>-load=<m>/`` beside it, with a marker of its own, and readers take
+the snapshot with all its committed loads. A merge that replaces rows writes the
+next snapshot instead, because Spark cannot overwrite a path it reads.
 One writer at a time is assumed.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SNAPSHOT_PREFIX = "snapshot="
+SNAPSHOT_PREFIX, LOAD = "snapshot=", "-load="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,53 +33,56 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def snapshot_numbers(self) -> list[int]:
+    def _folders(self) -> dict[tuple[int, int], bool]:
+        """(snapshot, load) of every folder, and whether it is committed. The
+        snapshot itself is load 0."""
         fs, jroot = _fs(self.spark, self.root)
-        if not fs.exists(jroot):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        numbers = []
-        for status in fs.listStatus(jroot):
+        found = {}
+        for status in fs.listStatus(jroot) if fs.exists(jroot) else []:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    numbers.append(int(name[len(SNAPSHOT_PREFIX):]))
-        return sorted(numbers)
+                snapshot, _, load = name[len(SNAPSHOT_PREFIX):].partition(LOAD)
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                found[int(snapshot), int(load or 0)] = fs.exists(marker)
+        return found
+
+    def snapshot_numbers(self) -> list[int]:
+        return sorted(n for (n, load), committed in self._folders().items() if committed and not load)
 
-    def _path(self, n: int) -> str:
-        return f"{self.root}/{SNAPSHOT_PREFIX}{n:06d}"
+    def _path(self, n: int, load: int = 0) -> str:
+        return f"{self.root}/{SNAPSHOT_PREFIX}{n:06d}" + (f"{LOAD}{load:06d}" if load else "")
 
-    def current_path(self) -> str:
-        numbers = self.snapshot_numbers()
-        if not numbers:
+    def current_paths(self) -> list[str]:
+        """The newest committed snapshot and its committed loads."""
+        committed = sorted(key for key, done in self._folders().items() if done)
+        newest = max((n for n, load in committed if not load), default=None)
+        if newest is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self._path(numbers[-1])
+        return [self._path(n, load) for n, load in committed if n == newest]
 
     def exists(self) -> bool:
         return bool(self.snapshot_numbers())
 
     def read(self, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.current_path())
+        return reader.parquet(*self.current_paths())
 
     def create(self, df: DataFrame) -> str:
         """Write ``df`` as the first snapshot (or the next one)."""
         return self.replace(df)
 
     def append(self, df: DataFrame) -> None:
-        """Add rows to the current snapshot in one job commit."""
-        df.write.mode("append").parquet(self.current_path())
+        """Add rows to the current snapshot: all of them once the job commits,
+        none if it fails."""
+        current = self.snapshot_numbers()[-1]
+        load = 1 + max(load for n, load in self._folders() if n == current)
+        df.write.mode("errorifexists").parquet(self._path(current, load))
 
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def replace(self, df: DataFrame) -> str:
         """Write ``df`` whole as the next snapshot; it becomes current once
         its job commits."""
-        numbers = self.snapshot_numbers()
-        path = self._path(numbers[-1] + 1 if numbers else 0)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = self._path(1 + max((n for n, _ in self._folders()), default=-1))
+        df.write.mode("errorifexists").parquet(path)
         return path
 
 

@@ -50,6 +50,23 @@ def test_snapshots(spark):
     assert table.snapshot_numbers() == [0, 1] and table.read().count() == 1
 
 
+def test_unfinished_load_stays_unseen(spark):
+    table = ParquetWarehouseTable(spark, run_folder(spark, "snap") + "/t")
+    df = spark.createDataFrame([(1,)], "x int")
+    table.create(df)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.root}/snapshot=000000-load=000001")
+    assert table.read().count() == 1
+    table.append(df)
+    assert table.read().count() == 2
+
+
+def test_landing_layer_keeps_empty_symbol(spark):
+    root = run_folder(spark, "landing") + "/landing"
+    row = "path string, modified_at timestamp_ntz, accepted boolean, reason string, n_fetches bigint, body string, symbol string"
+    store_current_files(spark.createDataFrame([("p", None, True, None, 1, "x", "")], row), root)
+    assert read_current_files(spark, root).first()["symbol"] == ""
+
+
 def test_merge_statement():
     from marketframe.sources.warehouse import merge_statement
 

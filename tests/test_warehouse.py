@@ -89,6 +89,15 @@ def test_nine_checks_each_fail_once(spark):
     assert sorted(r.column_name for r in nulls) == ["close", "date", "symbol", "volume"]
 
 
+def test_failed_check_marks_the_run_as_failed(spark, stored):
+    root = run_folder(spark, "checks")
+    warehouse.run_quality_checks(stored, stored, f"{root}/good")
+    assert warehouse.run_status(spark, f"{root}/good") == "passed"
+    twice = stored.unionByName(stored)
+    assert warehouse.run_quality_checks(twice, stored, f"{root}/bad", strict=False).count() == 9
+    assert warehouse.run_status(spark, f"{root}/bad") == "failed"
+
+
 def test_gold_small_cases(spark):
     rows = [("AAA", 2, 100, 1000), ("AAA", 3, 110, 2000), ("AAA", 4, 99, 3000), ("AAA", 8, 99, 4001),
             ("BBB", 2, 50, 10), ("ZZZ", 2, 10, 1), ("ZZZ", 3, 0, 1), ("ZZZ", 4, 5, 1)]
