@@ -14,6 +14,7 @@ that share a doc_id don't cut each other.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,8 @@ from marketframe.llm.words import hash_windows, hash_words, split_words
 
 #: Words of the shortest passage that counts, and of an anchor.
 WINDOW, ANCHOR = 13, 5
+#: The white space a text starts with, if any, then each word with what follows it.
+PIECES = re.compile(rb"\A\s*|\S+\s*")
 
 
 def version(text: str | None) -> int:
@@ -81,8 +84,9 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with what is left of each ``text``, its words joined by
-    one space, and with ``n_words`` and ``n_removed``."""
+    """``documents`` with what is left of each ``text``, and with ``n_words`` and
+    ``n_removed``. A word is cut with the white space after it; all else stays
+    as it was, so texts without repeats don't change."""
     found = repeated_windows(documents).withColumnRenamed("doc_id", "repeated_in")
     joined = documents.join(found, documents["doc_id"] == found["repeated_in"], "left")
 
@@ -90,18 +94,18 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
         for text, places in zip(texts, repeated):
-            words = split_words(text)
-            if places is not None and len(places):
-                own = version(text)
-                starts = np.array([p["window"] for p in places if p["version"] == own], np.int64)
-                edges = np.zeros(len(words) + 1, np.int64)
+            n_words, n_removed = len(split_words(text)), 0
+            own = version(text)
+            starts = np.array([p["window"] for p in places if p["version"] == own] if places is not None else [], np.int64)
+            if len(starts):
+                edges = np.zeros(n_words + 1, np.int64)
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + WINDOW, -1)
                 keep = np.cumsum(edges)[:-1] == 0
-                kept = [w for w, k in zip(words, keep) if k]
-            else:
-                kept = words
-            rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
+                indent, *words = PIECES.findall(text.encode())
+                text = (indent + b"".join(w for w, k in zip(words, keep) if k)).decode()
+                n_removed = n_words - int(keep.sum())
+            rows.append((text, n_words, n_removed))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     done = joined.withColumn("cut", cut("text", "repeated"))

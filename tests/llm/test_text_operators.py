@@ -3,11 +3,13 @@ small tables that hold odd rows. All texts are made up for the tests."""
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketframe.llm import bpe, chat, decontaminate, html_text, linear, near_copies, neighbours, quality, repeats, toxicity, warc
 from marketframe.llm.words import lower_words, split_words
 
@@ -91,14 +93,25 @@ def test_repeats_equal_brute_force(documents):
     expected = []
     for r in rows:
         w = split_words(r.text)
+        pieces = re.findall(r"[^ \n]+[ \n]*", r.text or "")
         keep = [True] * len(w)
         for k in range(len(w) - 12):
             if r.doc_id is not None and first[tuple(w[k : k + 13])] < r.doc_id:
                 keep[k : k + 13] = [False] * 13
-        expected.append((str(r.doc_id), len(w), len(w) - sum(keep), b" ".join(x for x, k in zip(w, keep) if k).decode()))
+        expected.append((str(r.doc_id), len(w), len(w) - sum(keep), "".join(x for x, k in zip(pieces, keep) if k) if not all(keep) else r.text))
     cut = repeats.remove_repeats(documents)
     assert cut.columns == [*documents.columns, "n_words", "n_removed"]
-    assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in cut.collect()) == sorted(expected)
+    order = lambda row: (*row[:3], row[3] or "")
+    assert sorted(((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in cut.collect()), key=order) == sorted(expected, key=order)
+
+
+def test_white_space_outside_repeats_stays(spark):
+    passage = "\n".join(f"line{i}" for i in range(13))
+    texts = [f"\tdef f():\n\n    return  1\r\n{passage}\n", f"  one\n\n\ttwo\n{passage}\n\nthree  four\n", "\n a\t\tb \n", None]
+    table = spark.createDataFrame([(i, t, 77) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeats(spark, table, "").collect()}
+    rest = "  one\n\n\ttwo\nthree  four\n"
+    assert got == {0: (texts[0], 77), 1: (rest, len(rest)), 2: (texts[2], 77), 3: (None, 77)}
 
 
 def test_bpe_equals_the_tokenizers_library(spark, documents):
