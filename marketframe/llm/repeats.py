@@ -7,7 +7,8 @@ passage meet at its anchors. There the match is extended over all windows
 around the anchor, as far as they agree, and what a document shares with one
 of a smaller id is dropped: overlapping windows merge into maximal repeats.
 
-Only anchors, with short hashes of the windows around them, are shuffled. Null
+Only anchors, with the hashes of the windows around them, are shuffled. These are
+whole 64-bit hashes, as many different windows may surround a frequent anchor. Null
 texts have no words. Rows without doc_id are neither cut nor compared; rows
 that share a doc_id don't cut each other.
 """
@@ -51,8 +52,8 @@ def anchors(words: list[bytes], window: int = WINDOW, anchor: int = ANCHOR) -> t
 
 def seeds(documents: DataFrame) -> DataFrame:
     """A row per anchor: its hash, doc_id, ``version``, ``first`` window and
-    the short hashes of the windows that picked it."""
-    schema = "anchor long, doc_id long, version int, first int, windows array<int>"
+    the hashes of the windows that picked it."""
+    schema = "anchor long, doc_id long, version int, first int, windows array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +65,7 @@ def seeds(documents: DataFrame) -> DataFrame:
                     found.append((hashes, np.full(len(hashes), doc_id), np.full(len(hashes), version(text), np.int32), first, end - first, windows))
                 hashes, ids, versions, first, sizes, windows = map(np.concatenate, zip(*found))
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array((windows >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(versions), pa.array(first.astype(np.int32)), lists], names=["anchor", "doc_id", "version", "first", "windows"])
 
     return documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

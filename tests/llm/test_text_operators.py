@@ -105,6 +105,15 @@ def test_repeats_equal_brute_force(documents):
     assert sorted(((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in cut.collect()), key=order) == sorted(expected, key=order)
 
 
+def test_windows_with_half_a_hash_in_common_differ(spark):
+    start = "red green blue one two three sun moon tree lake hill road"
+    texts = [f"{start} w175300", f"{start} w181502"]
+    (one, _, _, x), (other, _, _, y) = (repeats.anchors(split_words(t)) for t in texts)
+    assert one == other and x != y and x >> np.uint64(32) == y >> np.uint64(32)
+    cut = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == dict(enumerate(texts))
+
+
 def test_white_space_outside_repeats_stays(spark):
     passage = "\n".join(f"line{i}" for i in range(13))
     texts = [f"\tdef f():\n\n    return  1\r\n{passage}\n", f"  one\n\n\ttwo\n{passage}\n\nthree  four\n", "\n a\t\tb \n", None]
