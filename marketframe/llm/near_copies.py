@@ -106,8 +106,8 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
 
 
 def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id, and its signatures, unless the
-    same task has met an equal set before."""
+    """Per document: doc_id, n_shingles, set_id, and its signatures, unless it has
+    no doc_id or the same task has met an equal set of one that has."""
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, signatures array<long>"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +117,7 @@ def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text)
                 own = set_id(found)
-                if own in met or not len(found):
+                if own in met or not len(found) or pd.isna(doc_id):
                     rows.append((doc_id, len(found), own, None))
                     continue
                 met.add(own)

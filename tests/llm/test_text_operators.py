@@ -68,6 +68,14 @@ def test_near_copies_equal_brute_force(spark, documents, tmp_path):
     assert all(found[i].n_shingles == len(x) for i, x in sets if i in once)
 
 
+def test_a_row_without_id_hides_no_near_copies(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(None, text), (2, text), (1, text + " more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = near_copies.components(table, str(tmp_path / "run")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {None: None, 2: 1, 1: 1}
+
+
 def test_signatures_of_similar_sets_always_meet():
     rng = np.random.default_rng(2)
     for _ in range(3000):
