@@ -12,7 +12,8 @@ of bounded size, and the queries of a list into blocks, so equal vectors, which
 no clustering can part, don't end up in one task.
 
 Vectors that are null or zero, or hold null or non-finite components, take no
-part. Repeated rows are candidates like any others, but not for themselves.
+part. Rows that share a vec_id are one candidate, with the best of their cosines,
+and none for themselves.
 """
 
 from __future__ import annotations
@@ -157,10 +158,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample: int = SA
         if not len(ask) or not len(have):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         have = have.sort_values("vec_id")
-        points, ids = unit(have["embedding"]), have["vec_id"].to_numpy()
+        points = unit(have["embedding"])
+        ids, first = np.unique(have["vec_id"].to_numpy(), return_index=True)
         out = []
         for q, v in zip(ask["vec_id"], unit(ask["embedding"])):
-            score = np.where(ids == q, -np.inf, points @ v)
+            score = np.where(ids == q, -np.inf, np.maximum.reduceat(points @ v, first))
             edge = np.partition(score, -min(k, len(score)))[-min(k, len(score))]
             at = np.flatnonzero(score >= edge - 1e-12)
             at = at[np.lexsort((ids[at], -score[at].round(12)))][:k]

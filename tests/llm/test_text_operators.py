@@ -260,6 +260,14 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_repeated_rows_of_a_vector_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01 * i]) for i in range(1, 8)] + [(i, [1.0, 0.1 * i]) for i in range(2, 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
+    assert got[0].score == pytest.approx(1 / np.hypot(1, 0.01))
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(7)
     good = lambda: " ".join(rng.choice(WORDS) + rng.choice(["", "", ",", "."]) for _ in range(rng.randrange(5, 60))).capitalize()
