@@ -26,32 +26,34 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.linear import SAMPLE, Sparse, fit_hinge, fit_sigmoid, probability, sample_labelled
 
-RUN = re.compile(r"\d+|[^\W\d]+|[^\w\s]+")
+RUN = re.compile(r"\d+|[^\W\d]+|[^\w\s]{1,3}")
+#: Runs in a shape. Longer words, as in texts without spaces, have several shapes.
+RUNS = 6
 #: An n-gram must occur in so many sampled documents.
 LEAST_DOCUMENTS = 3
 #: Word shapes that a task remembers.
 REMEMBERED = 500_000
 
 
-def shape(word: str) -> str:
+def shapes_of(word: str) -> list[str]:
     """``a`` for small letters, ``A`` or ``AA`` for one or more capitals, ``0``
     for digits; signs stand for themselves."""
     out = []
-    for run in RUN.findall(word)[:6]:
+    for run in RUN.findall(word):
         if run[0].isdigit():
             out.append("0")
         elif not (run[0].isalpha() or run[0] == "_"):
-            out.append(run[:3])
+            out.append(run)
         elif run.islower():
             out.append("a")
         elif run.isupper():
             out.append("AA" if len(run) > 1 else "A")
         else:
             out.append("Aa" if run[0].isupper() and run[1:].islower() else "x")
-    return "".join(out)
+    return ["".join(out[at : at + RUNS]) for at in range(0, len(out), RUNS)]
 
 
-def ngrams(text: str | None, known: dict[str, str]) -> set[tuple[str, ...]]:
+def ngrams(text: str | None, known: dict[str, list[str]]) -> set[tuple[str, ...]]:
     """The text's distinct n-grams of one to three word shapes; ``=`` stands
     for a word that repeats the one before."""
     shapes, before = ["^"], None
@@ -63,8 +65,8 @@ def ngrams(text: str | None, known: dict[str, str]) -> set[tuple[str, ...]]:
         if got is None:
             if len(known) >= REMEMBERED:
                 known.clear()
-            got = known[word] = shape(word)
-        shapes.append(got)
+            got = known[word] = shapes_of(word)
+        shapes.extend(got)
     if len(shapes) == 1:
         return {("^", "$")}
     return {*zip(shapes), *zip(shapes, shapes[1:]), *zip(shapes, shapes[1:], shapes[2:])}
@@ -111,7 +113,7 @@ def train(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE) -> Model
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known: dict[str, str] = {}
+            known: dict[str, list[str]] = {}
             grams = [[" ".join(g) for g in ngrams(t, known)] for t in batch["text"]]
             yield pd.DataFrame({"grams": grams, "label": batch["label"]})
 
@@ -124,7 +126,7 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, str] = {}
+        known: dict[str, list[str]] = {}
         for batch in texts:
             yield pd.Series([model.score(ngrams(t, known)) for t in batch], dtype=float)
 

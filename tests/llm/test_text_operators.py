@@ -283,6 +283,12 @@ def test_quality_on_held_out_labels(spark):
     assert {r.score for r in untaught.collect()} == {0.5}
 
 
+def test_quality_reads_long_words_to_their_end():
+    for start in ("一二，" * 9, "a=1;" * 9, "-" * 3):
+        assert quality.ngrams(start + "B", {}) != quality.ngrams(start + "!B", {}) != quality.ngrams(start + "!?B", {})
+    assert max(map(len, quality.shapes_of("ab,--0" * 500 + "!" * 500))) <= 3 * quality.RUNS
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(8)
     clean = lambda: [rng.choice(WORDS) + rng.choice(["", "s", "ly"]) for _ in range(rng.randrange(5, 60))]
