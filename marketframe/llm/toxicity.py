@@ -221,7 +221,8 @@ class Model(NamedTuple):
 def train(found: DataFrame, labels: DataFrame, terms: Terms, bound: int = SAMPLE) -> Model:
     """A linear classifier trained on the label model's posteriors for at most
     ``bound`` rows of ``found`` (with votes): half of them documents that got
-    votes."""
+    votes, and of each half at least half without a known label, if there are as
+    many."""
     found = found.join(known_labels(labels), "doc_id", "left")
     combinations = found.groupBy("votes", "known").count().collect()  # bounded by the number of voters
     size = len(terms.voters) + len(terms.patterns)
@@ -231,9 +232,12 @@ def train(found: DataFrame, labels: DataFrame, terms: Terms, bound: int = SAMPLE
     given = np.array([np.nan if r["known"] is None else r["known"] for r in combinations])
     label_model = fit_label_model(votes, np.array([r["count"] for r in combinations], float), given)
     toxic = {(r["votes"], r["known"]): p for r, p in zip(combinations, np.where(np.isnan(given), label_model.posterior(votes), given))}
-    # Documents with a known label come first.
-    halves = [found.where(c).orderBy(F.col("known").isNull(), F.xxhash64("doc_id", "found")).limit(bound // 2) for c in ("votes > 0", "votes = 0")]
-    sample = halves[0].unionAll(halves[1]).select("found", "votes", "known").collect()
+    half, sample = bound // 2, []
+    for voted in ("votes > 0", "votes = 0"):
+        drawn = [found.where(voted).where(c).orderBy(F.xxhash64("doc_id", "found")).limit(half) for c in ("known IS NOT NULL", "known IS NULL")]
+        labelled, judged = (d.select("found", "votes", "known").collect() for d in drawn)
+        labelled = labelled[: max(half - half // 2, half - len(judged))]
+        sample += labelled + judged[: half - len(labelled)]
     rows = [(np.array(r.found, np.int64), np.ones(len(r.found))) for r in sample]
     posterior = np.array([toxic[r.votes, r.known] for r in sample])
     weights = fit_hinge(rows, np.where(posterior > 0.5, 1.0, -1.0), size)

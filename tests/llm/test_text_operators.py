@@ -289,6 +289,14 @@ def test_quality_reads_long_words_to_their_end():
     assert max(map(len, quality.shapes_of("ab,--0" * 500 + "!" * 500))) <= 3 * quality.RUNS
 
 
+def test_posteriors_count_beside_many_labels(spark):
+    rows = [(i, [i % 2], 1 - i % 2) for i in range(200)] + [(i, [2], 1) for i in range(200, 260)]
+    found = spark.createDataFrame(rows, "doc_id long, found array<int>, votes int")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.train(found, labels, toxicity.Terms({}, [1, 0, 1], ()), bound=40)
+    assert model.weights[2] > 0
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(8)
     clean = lambda: [rng.choice(WORDS) + rng.choice(["", "s", "ly"]) for _ in range(rng.randrange(5, 60))]
