@@ -78,12 +78,11 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFr
     ``attachment_tokens``."""
     visitor = visitor or PartVisitor()
     if "parts" in turns.columns:
-        whole = F.from_json(F.to_json("parts"), PARTS)
-        seen = F.transform(F.coalesce(whole, F.array().cast(PARTS)), visitor.visit)
-        said, attached = F.array_join(F.transform("seen", lambda p: p["shown"]), ""), F.filter("seen", lambda p: p["uri"].isNotNull())
-        turns = turns.withColumn("seen", seen)
-    else:
-        said, attached = escape(F.col("text")), F.array().cast("array<struct<shown:string,uri:string,tokens:bigint>>")
+        parts = F.coalesce(F.from_json(F.to_json("parts"), PARTS), F.array().cast(PARTS))
+    else:  # a text is a turn's only part
+        parts = F.array(F.struct(F.lit("text"), "text", *[F.lit(None)] * 5)).cast(PARTS)
+    turns = turns.withColumn("seen", F.transform(parts, visitor.visit))
+    said, attached = F.array_join(F.transform("seen", lambda p: p["shown"]), ""), F.filter("seen", lambda p: p["uri"].isNotNull())
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n"))
     head = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
     learned = F.col("role").eqNullSafe("assistant")

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketframe.llm import bpe, chat, decontaminate, html_text, linear, near_copies, neighbours, quality, repeats, toxicity, warc
@@ -199,6 +200,15 @@ def test_chat_parts_become_placeholders_in_order(spark):
     assert row.attachment_tokens == 3125
 
 
+def test_plain_texts_pass_the_visitor(spark):
+    class Loud(chat.PartVisitor):
+        def text(self, part):
+            return F.upper(chat.escape(part["text"])), F.lit(0)
+
+    table = spark.createDataFrame([(1, 0, "user", "hello")], "conv_id long, turn long, role string, text string")
+    assert chat.format_turns(table, Loud()).first().formatted == "<|im_start|>user\nHELLO<|im_end|>\n"
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "<p>ü</p>\r\n\r\n" * 200
     pages = [(1, "http://a/ü x\n", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (-6, "u", long), (2, "u", long + "!"), (None, "u", "n")]
