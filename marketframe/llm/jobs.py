@@ -92,10 +92,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract_text(read_table(spark, folder, "pages"))
 
 
+def by_archive(archives: DataFrame) -> DataFrame:
+    """``archives`` dealt to a fixed number of tasks. Without a number Spark merges
+    so small a table into one task, which then reads every archive. It would also
+    leave out a repartition by the plain column after a join on it, hence the hash."""
+    return archives.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("archive"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archives every page, normalises the archives and reads them back."""
     root = run_folder(spark, "archived_pages")
     pages = read_table(spark, folder, "pages")
     crawled = stored(warc.write_monolithic(pages, f"{root}/crawled", CAPTURE_DATE), f"{root}/records")
-    archives = stored(warc.normalise(warc.find_revisits(crawled), f"{root}/archives"), f"{root}/index")
-    return warc.read_archives(archives.repartition("archive"))
+    archives = stored(warc.normalise(by_archive(warc.find_revisits(crawled)), f"{root}/archives"), f"{root}/index")
+    return warc.read_archives(by_archive(archives))

@@ -7,11 +7,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketframe.llm import bpe, chat, decontaminate, html_text, linear, near_copies, neighbours, quality, repeats, toxicity, warc
+from marketframe.llm import bpe, chat, decontaminate, html_text, jobs, linear, near_copies, neighbours, quality, repeats, toxicity, warc
 from marketframe.llm.words import lower_words, split_words
 
 WORDS = "red green blue one two three sun moon tree lake hill road".split()
@@ -209,6 +210,14 @@ def test_plain_texts_pass_the_visitor(spark):
     assert chat.format_turns(table, Loud()).first().formatted == "<|im_start|>user\nHELLO<|im_end|>\n"
 
 
+def test_archives_are_read_by_several_tasks(spark):
+    archives = spark.createDataFrame([(f"{i}.warc.gz",) for i in range(40)], "archive string")
+    count = lambda batches: iter([pd.DataFrame({"n": [sum(map(len, batches))]})])
+    for table in (archives, archives.distinct()):  # the second is dealt by archive already
+        held = [r.n for r in jobs.by_archive(table).mapInPandas(count, "n long").collect()]
+        assert sum(held) == 40 and max(held) < 40
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "<p>ü</p>\r\n\r\n" * 200
     pages = [(1, "http://a/ü x\n", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (-6, "u", long), (2, "u", long + "!"), (None, "u", "n")]
