@@ -82,7 +82,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document an earlier one has, and a digest of the rest,
     its words joined by one space."""
-    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), run_folder(spark, "unrepeated_documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 

@@ -26,8 +26,8 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    return pd.util.hash_array(np.array(words, object), categorize=False) if words else np.zeros(0, np.uint64)
+def hash_words(words: list[bytes] | np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, object), categorize=False) if len(words) else np.zeros(0, np.uint64)
 
 
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:

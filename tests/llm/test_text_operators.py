@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketframe.llm import bpe, chat, decontaminate, html_text, jobs, linear, near_copies, neighbours, quality, repeats, toxicity, warc
-from marketframe.llm.words import lower_words, split_words
+from marketframe.llm.words import hash_windows, hash_words, lower_words, split_words
 
 WORDS = "red green blue one two three sun moon tree lake hill road".split()
 DOCS = "doc_id long, text string, source string, version string"
@@ -91,7 +91,7 @@ def test_signatures_of_similar_sets_always_meet():
             assert np.intersect1d(near_copies.signatures(x, frequent), near_copies.signatures(y, frequent)).size
 
 
-def test_repeats_equal_brute_force(documents):
+def test_repeats_equal_brute_force(documents, tmp_path):
     rows = documents.select("doc_id", "text").collect()
     first = {}
     for r in rows:
@@ -109,21 +109,31 @@ def test_repeats_equal_brute_force(documents):
             if r.doc_id is not None and first[tuple(w[k : k + 13])] < r.doc_id:
                 keep[k : k + 13] = [False] * 13
         expected.append((str(r.doc_id), len(w), len(w) - sum(keep), "".join(x for x, k in zip(pieces, keep) if k) if not all(keep) else r.text))
-    cut = repeats.remove_repeats(documents)
+    cut = repeats.remove_repeats(documents, str(tmp_path / "run"))
     assert cut.columns == [*documents.columns, "n_words", "n_removed"]
     order = lambda row: (*row[:3], row[3] or "")
     assert sorted(((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in cut.collect()), key=order) == sorted(expected, key=order)
 
 
-def test_windows_with_half_a_hash_in_common_differ(spark):
+def test_windows_with_half_a_hash_in_common_differ(spark, tmp_path):
     start = "red green blue one two three sun moon tree lake hill road"
     texts = [f"{start} w175300", f"{start} w181502"]
-    (one, _, _, x), (other, _, _, y) = (repeats.anchors(split_words(t)) for t in texts)
+    (one, *_), (other, *_) = (repeats.anchors(split_words(t)) for t in texts)
+    x, y = (hash_windows(hash_words(split_words(t)), 13) for t in texts)
     assert one == other and x != y and x >> np.uint64(32) == y >> np.uint64(32)
-    cut = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    cut = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "run"))
     assert {r.doc_id: r.text for r in cut.collect()} == dict(enumerate(texts))
 
 
+def test_columns_named_like_the_operators_own_stay(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(20))
+    table = spark.createDataFrame([(i, passage, "a", "b", "c", "d", "e") for i in range(2)], "doc_id long, text string, repeated string, cut string, id string, row string, places string")
+    got = repeats.remove_repeats(table, str(tmp_path / "run"))
+    assert got.columns == [*table.columns, "n_words", "n_removed"]
+    assert sorted(tuple(r) for r in got.collect()) == [(0, passage, *"abcde", 20, 0), (1, "", *"abcde", 20, 20)]
+    assert repeats.remove_repeats(table.limit(0), str(tmp_path / "empty")).count() == 0
+
+
 def test_white_space_outside_repeats_stays(spark):
     passage = "\n".join(f"line{i}" for i in range(13))
     texts = [f"\tdef f():\n\n    return  1\r\n{passage}\n", f"  one\n\n\ttwo\n{passage}\n\nthree  four\n", "\n a\t\tb \n", None]
@@ -353,4 +363,4 @@ def test_hinge_fit_separates_and_sigmoid_keeps_order():
 def test_empty_and_null_documents(spark, tmp_path, rows):
     table = spark.createDataFrame(rows, DOCS)
     assert near_copies.components(table, str(tmp_path / "run")).count() == len(rows)
-    assert repeats.remove_repeats(table).count() == len(rows)
+    assert repeats.remove_repeats(table, str(tmp_path / "run")).count() == len(rows)
