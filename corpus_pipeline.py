@@ -38,7 +38,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has already."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, run_folder(spark, "cut_repeats"))
     if "n_chars" in docs.columns:
         left = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, left).otherwise(F.col("n_chars")))
