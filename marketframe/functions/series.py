@@ -23,23 +23,22 @@ PRICE_FIELDS = [OPEN_FIELD, HIGH_FIELD, LOW_FIELD, CLOSE_FIELD]
 DAY_FIELDS = PRICE_FIELDS + [VOLUME_FIELD]
 
 # Text patterns: a trading-day key, a decimal price, a whole-number volume.
-DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-WHOLE_PATTERN = r"^[0-9]+$"
+DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+WHOLE_PATTERN = r"^[0-9]+\z"
 
-_DAY_STRUCT = "struct<" + ", ".join(f"`{f}`: string" for f in DAY_FIELDS) + ">"
 _END = "end of body"
-_ENVELOPE = f"array<struct<`{SERIES_KEY}`: map<string, string>, `{_END}`: boolean>>"
+_ENVELOPE = f"array<struct<`{SERIES_KEY}`: map<string, variant>, `{_END}`: boolean>>"
 
 
 def parsed_body(body: Column) -> Column:
     """The body parsed once, as the first element of an array that ends with a
     marker, so that text after the JSON object shows."""
-    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":true}}]')), _ENVELOPE)
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":true}}]')), _ENVELOPE, {"allowSingleQuotes": "false"})
 
 
 def series_days(parsed: Column) -> Column:
-    """The series of a parsed_body() column: date key -> the day's JSON text, with
+    """The series of a parsed_body() column: date key -> the day as a variant, with
     repeated keys in order of appearance. NULL when the body is not one JSON
     object or has no object as its series (a quota note, an error message,
     truncated text)."""
@@ -47,21 +46,18 @@ def series_days(parsed: Column) -> Column:
     return F.when(whole, F.get(parsed, F.lit(0))[SERIES_KEY])
 
 
-def typed_days(days: Column) -> Column:
-    """(key, pos, day) structs with each day's text parsed into its five fields;
-    they are NULL where the day is not an object."""
-    return F.transform(days, lambda d: F.struct(d["key"].alias("key"), d["pos"].alias("pos"), F.from_json(d["day"], _DAY_STRUCT).alias("day")))
+def typed_days(places: Column, days: Column) -> Column:
+    """(key, pos, day) structs of the days at these ``places``, with each day's five fields as text; all are NULL
+    where the day is not an object."""
+    fields = lambda day: F.struct(*[F.try_variant_get(day, f"$['{f}']", "string").alias(f) for f in DAY_FIELDS])
+    return F.transform(places, lambda d: F.struct(d["key"].alias("key"), d["pos"].alias("pos"), fields(F.get(days, d["pos"])).alias("day")))
 
 
-def positioned(typed: Column) -> Column:
-    """(key, pos, day) structs sorted by key then position, so the last
+def positioned(days: Column) -> Column:
+    """(key, pos) structs sorted by key then position, so the last
     occurrence of a repeated key is the last of its run."""
-    n = F.size(F.map_keys(typed))
-    zipped = F.arrays_zip(
-        F.map_keys(typed).alias("key"),
-        F.sequence(F.lit(0), n - 1).alias("pos"),
-        F.map_values(typed).alias("day"),
-    )
+    n = F.size(F.map_keys(days))
+    zipped = F.arrays_zip(F.map_keys(days).alias("key"), F.sequence(F.lit(0), n - 1).alias("pos"))
     return F.array_sort(F.when(n > 0, zipped))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event time as sent: local date-time, optional fraction of up to 6 digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 # Event time as published: always six fraction digits, UTC, no offset.
 PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -35,7 +35,7 @@ def _text_value(value: Column) -> Column:
 def tick_document(text: Column) -> Column:
     """The message text parsed once: its object, then the end marker."""
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    return F.from_json(marked, _TICK_JSON, {"allowNonNumericNumbers": "false"})
+    return F.from_json(marked, _TICK_JSON, {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
 def tick_fields(doc: Column) -> list[Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions import names, series
+from marketframe.session import ensure_utc
 
 NO_SERIES = "no_series"
 BAD_DAY = "bad_day"
@@ -48,11 +49,12 @@ def parse_files(files: DataFrame) -> DataFrame:
     once per row: Catalyst keeps an expensive expression in its own
     projection when it is referenced more than once.
     """
+    ensure_utc(files.sparkSession)
     step = series_files(files).withColumn("_parsed", series.parsed_body(F.col("body")))
     step = step.withColumn("_series", series.series_days(F.col("_parsed")))
     step = step.withColumn("_ordered", series.positioned(F.col("_series")))
     step = step.withColumn("_last", series.last_occurrences(F.col("_ordered")))
-    step = step.withColumn("days", series.typed_days(F.col("_last")))
+    step = step.withColumn("days", series.typed_days(F.col("_last"), F.map_values("_series")))
     has_series = F.col("_series").isNotNull()
     all_valid = F.forall(F.col("days"), lambda d: series.day_is_valid(d["key"], d["day"]))
     return (

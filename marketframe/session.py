@@ -12,13 +12,15 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Set what the jobs rely on: first of all, the time zone UTC.
 
     Landed files and ticks carry UTC wall-clock times without an offset, so
-    every timestamp conversion in this package assumes a UTC session.
+    every timestamp conversion in this package assumes a UTC session. Of a
+    key repeated in a JSON object, the last value counts.
     """
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
