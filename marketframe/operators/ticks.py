@@ -22,8 +22,8 @@ WINDOW_SLIDE_S = 10
 WATERMARK_DELAY_S = 60
 TRIGGER_S = 10
 LAST_N = 10
-# Cap on the number of micro-batch watermarks shipped to every task.
-BROADCAST_MARKS_LIMIT = 5_000_000
+# Micro-batches whose running maximum one task computes: a good eleven hours of 10 s each.
+BATCH_BLOCK = 4096
 
 
 def parse_ticks(messages: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -174,27 +174,20 @@ def with_micro_batch(ticks: DataFrame, trigger_s: int = TRIGGER_S) -> DataFrame:
 
 def micro_batch_watermarks(batched: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """batch, watermark: the greatest event time of all earlier batches minus
-    the delay; NULL before any event. One row per non-empty batch, so the
-    table grows with the time span covered, not with the tick volume; the
-    running maximum runs over that small table."""
+    the delay; NULL before any event. One row per non-empty batch.
+
+    The maximum runs in two levels: within blocks of ``BATCH_BLOCK`` batches, and
+    over the blocks' own maxima, which fit one row."""
     per = batched.where(F.col("tick_timestamp").isNotNull()).groupBy("batch").agg(
         F.max("tick_timestamp").alias("_max")
     )
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per.select(
-        "batch",
-        (F.max("_max").over(earlier) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"),
-    )
-
-
-def _join_marks(ticks: DataFrame, batched: DataFrame, marks: DataFrame, trigger_s: int) -> DataFrame:
-    """Join each tick to its batch's watermark. The marks table has at most
-    one row per trigger interval of the arrival span of ``ticks``; it is
-    broadcast when that bound is small enough."""
-    span = arrival_span(ticks)
-    bound = 0 if span is None else (span[1] - span[0]) // (trigger_s * 1_000_000) + 1
-    side = F.broadcast(marks) if bound <= BROADCAST_MARKS_LIMIT else marks
-    return batched.join(side, "batch", "left")
+    per = per.withColumn("_block", F.floor(F.col("batch") / BATCH_BLOCK))
+    within = Window.partitionBy("_block").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per.groupBy("_block").agg(F.max("_max").alias("_most")).agg(F.array_sort(F.collect_list(F.struct("_block", "_most"))).alias("_all"))
+    running = F.transform("_all", lambda b, i: F.struct(b["_block"].alias("_block"), F.array_max(F.slice("_all", 1, i)["_most"]).alias("_before")))
+    before = blocks.select(F.inline(running))
+    latest = F.greatest(F.max("_max").over(within), F.col("_before"))
+    return per.join(before, "_block").select("batch", (latest - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
 
 
 def _window_ends(ts: Column, size_s: int, slide_s: int) -> Column:
@@ -218,7 +211,7 @@ def counted_windows(
     watermark in force for the tick's micro-batch. Columns: the tick's
     columns, batch, watermark and window_end."""
     batched = with_micro_batch(ticks.where(F.col("tick_timestamp").isNotNull()), trigger_s)
-    marked = _join_marks(ticks, batched, micro_batch_watermarks(batched, delay_s), trigger_s)
+    marked = batched.join(micro_batch_watermarks(batched, delay_s), "batch")
     exploded = marked.withColumn("window_end", F.explode(_window_ends(F.col("tick_timestamp"), size_s, slide_s)))
     return exploded.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
 
@@ -233,7 +226,7 @@ def late_ticks(
     """Ticks the watermark keeps out of at least one of their windows, with
     that watermark and the number of windows they miss."""
     batched = with_micro_batch(ticks.where(F.col("tick_timestamp").isNotNull()), trigger_s)
-    marked = _join_marks(ticks, batched, micro_batch_watermarks(batched, delay_s), trigger_s)
+    marked = batched.join(micro_batch_watermarks(batched, delay_s), "batch")
     ends = _window_ends(F.col("tick_timestamp"), size_s, slide_s)
     dropped = F.size(F.filter(ends, lambda e: e <= F.col("watermark")))
     out = marked.withColumn("windows_dropped", F.when(F.col("watermark").isNotNull(), dropped).otherwise(0))

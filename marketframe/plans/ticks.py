@@ -7,7 +7,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import ticks
+from marketframe.operators import minute_bars, ticks
+from marketframe.plans.warehouse import GOLD_FEATURE_CTES
 from marketframe.session import ensure_utc, run_folder
 from marketframe.sources import tables
 
@@ -19,6 +20,13 @@ def decoded(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFr
     return ticks.parse_ticks(tables.tick_messages(spark, folder), keep_text=keep_text)
 
 
+def stored_ticks(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The decoded ticks, written once for a job that reads them several times."""
+    path = f"{run_folder(spark, job)}/ticks"
+    decoded(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def parse_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
     return decoded(spark, folder)
 
@@ -31,6 +39,11 @@ def tumbling_minute_average_job(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.tumbling_window_average(decoded(spark, folder), 60)
 
 
+def minute_bar_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute price bars per symbol with the features of the daily bars."""
+    return minute_bars.tick_bar_features(minute_bars.tick_bars(decoded(spark, folder)))
+
+
 def last_n_average_job(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.last_n_average(decoded(spark, folder))
 
@@ -49,7 +62,10 @@ def print_lines(lines: DataFrame) -> None:
 
 
 def tick_console_lines_job(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
-    lines = ticks.console_lines(ticks.last_n_average(decoded(spark, folder, keep_text=True)))
+    """The console line of every tick, stored once and then printed."""
+    path = f"{run_folder(spark, 'tick_console_lines')}/lines"
+    ticks.console_lines(ticks.last_n_average(decoded(spark, folder, keep_text=True))).write.parquet(path)
+    lines = spark.read.parquet(path)
     if echo:
         print_lines(lines)
     return lines
@@ -72,7 +88,7 @@ def tick_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ticks.late_ticks(decoded(spark, folder))
+    return ticks.late_ticks(stored_ticks(spark, folder, "late_ticks"))
 
 
 # DuckDB statements of what the tick jobs return, over ``tick_messages``.
@@ -108,6 +124,21 @@ FROM t WHERE tick_timestamp IS NOT NULL
 GROUP BY symbol, make_timestamp((epoch_us(tick_timestamp) // 60000000 + 1) * 60000000)
 """
 
+MINUTE_BAR_FEATURES_SQL = "WITH " + PARSED_TICKS_SQL + """
+, o AS (
+  SELECT *, (epoch_us(tick_timestamp) // 60000000 + 1) * 60000000 AS minute
+  FROM t WHERE symbol IS NOT NULL AND price IS NOT NULL AND tick_timestamp IS NOT NULL),
+bars AS (
+  SELECT symbol, make_timestamp(minute) AS date, first(price ORDER BY tick_timestamp, arrival, partition, "offset") AS open,
+         max(price) AS high, min(price) AS low, last(price ORDER BY tick_timestamp, arrival, partition, "offset") AS close,
+         count(*) AS volume
+  FROM o GROUP BY symbol, minute),
+features AS (SELECT * FROM (WITH """ + GOLD_FEATURE_CTES.lstrip() + """))
+SELECT symbol, date AS tick_timestamp, open, high, low, close, volume AS n_ticks, previous_close, price_change,
+       daily_return_pct AS return_pct, moving_avg_7, moving_avg_20, rolling_volatility_20
+FROM features
+"""
+
 LAST_N_CTE = """
 , l AS (
   SELECT partition, "offset", symbol, price, tick_timestamp, timestamp_text,
@@ -169,9 +200,9 @@ WINDOW w AS (PARTITION BY symbol, window_end ORDER BY batch ROWS BETWEEN UNBOUND
 def tick_window_average_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed stream's final averages, computed in one batch job from
     the 10 s micro-batch split of the log, without running the stream."""
-    return ticks.stream_window_averages(decoded(spark, folder))
+    return ticks.stream_window_averages(stored_ticks(spark, folder, "tick_window_average_batch"))
 
 
 def tick_window_revisions_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed stream's per-micro-batch revisions, in one batch job."""
-    return ticks.stream_window_revisions(decoded(spark, folder))
+    return ticks.stream_window_revisions(stored_ticks(spark, folder, "tick_window_revisions_batch"))

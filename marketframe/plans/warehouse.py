@@ -8,6 +8,7 @@ a fresh run folder, and return the table as it stands afterwards.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ from marketframe.operators import features, incremental, quality
 from marketframe.plans import daily, models
 from marketframe.schemas import BAR_COLUMNS, GOLD_COLUMNS
 from marketframe.session import ensure_utc, run_folder
-from marketframe.sources import tables
+from marketframe.sources import quotes, tables
+from marketframe.sources.landing import ResponseFiles
 from marketframe.sources.layers import read_layer, write_layer
-from marketframe.sources.warehouse import ParquetWarehouseTable
+from marketframe.sources.warehouse import MonthlyTable, ParquetWarehouseTable
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +111,29 @@ def run_daily_batch(
     return DailyBatchResult(mart=mart, audit=audit, report=report, layers=layers)
 
 
+def run_day(
+    spark: SparkSession, watchlist: DataFrame, transport: quotes.Transport, fetched_on: dt.date, table: ParquetWarehouseTable, root: str, **rate
+) -> DataFrame:
+    """The whole day's work: fetch the watch list, land the answers as files, and run
+    the daily batch on those files alone. Returns one row per step with its status
+    and the rows it made: step_no, step, status, n_rows. The report is stored too.
+
+    Answers without a series don't land, and files that cannot be parsed go to the
+    quarantine; neither fails a step. Failed data checks fail the last step only.
+    An error in a step is raised, and what was committed before it stays.
+    """
+    files = quotes.land_daily_series(watchlist, transport, fetched_on, ResponseFiles(spark, f"{root}/files"), **rate)
+    layers = daily.Layers(root)
+    result = run_daily_batch(spark, files, table, layers, strict=False)
+    counts = {"ingest": files.select("path"), "bronze": read_layer(spark, layers.bronze), "silver": read_layer(spark, layers.silver), "gold": read_layer(spark, layers.gold)}
+    n_rows = {step: df.count() for step, df in counts.items()}
+    n_rows |= {"load": result.audit["rows_new"], "models": result.mart.count(), "checks": result.report.agg(F.sum("failures")).first()[0]}
+    failed = run_status(spark, layers.report) == "failed"
+    rows = [(i, step, "FAILED" if step == "checks" and failed else "SUCCESS", n) for i, (step, n) in enumerate(n_rows.items(), 1)]
+    write_layer(spark.createDataFrame(rows, "step_no int, step string, status string, n_rows long").coalesce(1), f"{root}/steps")
+    return read_layer(spark, f"{root}/steps")
+
+
 # ------------------------------------------------------------ job functions
 
 
@@ -175,11 +200,12 @@ def incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_prices_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse after merging the gold batch, as a new snapshot."""
+    """The warehouse after merging the gold batch into the months it has."""
     gold = daily.silver_to_gold_job(spark, folder)
-    table = new_warehouse(spark, folder, "upsert_prices")
+    table = MonthlyTable(spark, f"{run_folder(spark, 'upsert_prices')}/warehouse")
+    table.write(tables.daily_prices(spark, folder).select(*GOLD_COLUMNS))
     incremental.assert_unique_keys(gold)
-    table.replace(incremental.upsert(table.read(), gold))
+    table.merge(gold, incremental.upsert)
     return table.read()
 
 

@@ -46,6 +46,38 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+class ResponseFiles(SnapshotTable):
+    """Fetched responses, each landed as a file of its own by the executors.
+
+    One fetch is one load: ``<load>/fetched=<day>/file_name=<name>/`` holds a
+    response's file, and the load's commit marker makes all of them visible at once.
+    What a failed fetch left behind is never read.
+    """
+
+    def land(self, responses: DataFrame) -> None:
+        """Store ``responses`` (path, body) in one job. The path is
+        ``landing/fetched=<day>/<name>``, as fetches give it."""
+        (self.append if self.exists() else self.replace)(responses)
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        parts = F.regexp_extract("path", "fetched=([^/]*)/([^/]*)$", 1), F.regexp_extract("path", "fetched=([^/]*)/([^/]*)$", 2)
+        files = df.select(F.col("body").alias("value"), parts[0].alias("fetched"), parts[1].alias("file_name"))
+        files.write.mode("errorifexists").partitionBy("fetched", "file_name").text(path)
+
+    def read(self, schema=None) -> DataFrame:
+        """The landed files as a listing: path, modified_at, length and body."""
+        ensure_utc(self.spark)
+        reader = self.spark.read.schema("value string, snapshot string, fetched string, file_name string").option("basePath", self.root)
+        raw = reader.text(self.current_paths(), wholetext=True)
+        body = F.expr("substr(value, 1, length(value) - 1)")  # the text writer ends each row with a line break
+        return raw.select(
+            F.concat(F.lit("landing/fetched="), "fetched", F.lit("/"), "file_name").alias("path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+            F.octet_length(body).cast("bigint").alias("length"),
+            body.alias("body"),
+        )
+
+
 # Columns of the landing layer.
 LANDING_SCHEMA = T.StructType(
     [

@@ -6,7 +6,8 @@ and each task spaces its own requests, so the overall rate stays at most
 ``partitions / min_interval_s`` requests per second. The transport is a
 callable, so the same job runs against the live service or a stand-in.
 Responses come back as landed files (path, modified_at, length, body), the
-same shape the landing operators read.
+same shape the landing operators read. Each action on them would send the requests
+again, so jobs land them first (``land_daily_series``) and read the files.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions import names
+from marketframe.operators import landing
 from marketframe.schemas import LANDED_FILE_SCHEMA
+from marketframe.sources.landing import ResponseFiles
 
 # Python workers receive this module's functions by value, so executors
 # need not have the package installed.
@@ -89,3 +92,14 @@ def fetch_daily_series(
             yield pd.DataFrame(out, columns=["path", "modified_at", "length", "body"])
 
     return requests.repartition(partitions).mapInPandas(run, LANDED_FILE_SCHEMA)
+
+
+def land_daily_series(
+    watchlist: DataFrame, transport: Transport, fetched_on: dt.date, files: ResponseFiles, **rate
+) -> DataFrame:
+    """Fetch every watched symbol once and land each answer that has a series.
+    Returns the landed files, which are read without any further request."""
+    answers = fetch_daily_series(fetch_requests(watchlist), transport, fetched_on, **rate)
+    parsed = landing.parse_files(answers)
+    files.land(parsed.where(F.coalesce(F.col("reason") != landing.NO_SERIES, F.lit(True))))
+    return files.read()

@@ -12,7 +12,12 @@ One writer at a time is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SNAPSHOT_PREFIX, LOAD = "snapshot=", "-load="
 
@@ -76,20 +81,72 @@ class SnapshotTable:
         none if it fails."""
         current = self.snapshot_numbers()[-1]
         load = 1 + max(load for n, load in self._folders() if n == current)
-        df.write.mode("errorifexists").parquet(self._path(current, load))
+        self._write(df, self._path(current, load))
 
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` whole as the next snapshot; it becomes current once
         its job commits."""
         path = self._path(1 + max((n for n, _ in self._folders()), default=-1))
-        df.write.mode("errorifexists").parquet(path)
+        self._write(df, path)
         return path
 
+    def _write(self, df: DataFrame, path: str) -> None:
+        df.write.mode("errorifexists").parquet(path)
+
 
 # The warehouse table is a snapshot table.
 ParquetWarehouseTable = SnapshotTable
 
 
+class MonthlyTable:
+    """A table with a ``date`` column, stored by month, whose merges rewrite only the
+    months that they touch.
+
+    ``<root>/version=<n>/month=<yyyy-MM>/`` holds the months that merge ``n`` wrote.
+    The manifest, a snapshot table of one row per month, says in which version each
+    month is current; committing it makes all months of a merge visible at once.
+    Rows without a date have a month of their own.
+    """
+
+    NO_DATE = "none"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.manifest = SnapshotTable(spark, f"{self.root}/manifest")
+
+    def versions(self) -> dict[str, int]:
+        """The current version of every month. There is one entry per calendar
+        month, so the driver holds them all."""
+        return {r["month"]: r["version"] for r in self.manifest.read().collect()} if self.manifest.exists() else {}
+
+    def month(self) -> Column:
+        return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit(self.NO_DATE))
+
+    def read(self, months: set[str] | None = None) -> DataFrame:
+        """The table, or only some of its months."""
+        schema = T.StructType.fromJson(json.loads(self.manifest.read().first()["schema"]))
+        paths = [f"{self.root}/version={v:06d}/month={m}" for m, v in self.versions().items() if months is None or m in months]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the months that ``rows`` has by those rows, in one commit."""
+        before = self.versions()
+        version = 1 + max(before.values(), default=-1)
+        path = f"{self.root}/version={version:06d}"
+        rows.withColumn("month", self.month()).hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
+        written = {r["month"] for r in rows.select(self.month().alias("month")).distinct().collect()}
+        current = before | {m: version for m in written}
+        schema = rows.schema.json()
+        self.manifest.replace(self.spark.createDataFrame([(m, v, schema) for m, v in current.items()], "month string, version int, schema string").coalesce(1))
+
+    def merge(self, batch: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the months of ``batch`` by ``merged(stored rows of these months, batch)``."""
+        months = {r["month"] for r in batch.select(self.month().alias("month")).distinct().collect()}
+        if months:
+            self.write(merged(self.read(months), batch))
+
+
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None) -> DataFrame:
     """A warehouse table (``schema.table``) or a query result over JDBC.
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.ticks import TRIGGER_S
+from marketframe.operators.as_of import live_returns
+from marketframe.operators.ticks import TRIGGER_S, WINDOW_SIZE_S
 from marketframe.session import ensure_utc, run_folder
 from marketframe.sources import tables
 from marketframe.sources.messages import append_slices, replay_messages, slice_range
@@ -107,6 +108,12 @@ def tick_window_average_stream_job(spark: SparkSession, folder: str) -> DataFram
     return windowed.latest_revisions(completed_run(spark, folder, "tick_window_average_stream").revisions())
 
 
+def live_daily_return_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed averages against each symbol's last stored close before that day."""
+    averages = tick_window_average_stream_job(spark, folder)
+    return live_returns(averages, tables.daily_prices(spark, folder), WINDOW_SIZE_S)
+
+
 def tick_window_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision the update-mode stream appended, with its batch start."""
     return completed_run(spark, folder, "tick_window_revisions").revisions().select("symbol", "rolling_avg", "tick_timestamp", "batch_start")

@@ -24,6 +24,7 @@ CASES = [
     ("parse_ticks", ticks.parse_ticks_job, ticks.PARSE_TICKS_SQL, ["partition", "offset"]),
     ("sliding_window_average", ticks.sliding_window_average_job, ticks.SLIDING_WINDOW_AVERAGE_SQL, ["symbol", "tick_timestamp"]),
     ("tumbling_minute_average", ticks.tumbling_minute_average_job, ticks.TUMBLING_MINUTE_AVERAGE_SQL, ["symbol", "tick_timestamp"]),
+    ("minute_bar_features", ticks.minute_bar_features_job, ticks.MINUTE_BAR_FEATURES_SQL, ["symbol", "tick_timestamp"]),
     ("last_n_average", ticks.last_n_average_job, ticks.LAST_N_AVERAGE_SQL, ["partition", "offset"]),
     ("late_ticks", ticks.late_ticks_job, ticks.LATE_TICKS_SQL, ["partition", "offset"]),
 ]
