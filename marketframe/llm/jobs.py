@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, decontaminate, html_text, near_copies, neighbours, quality, repeats, toxicity, warc
+from marketframe.llm import bpe, decontaminate, html_text, mixture, near_copies, neighbours, quality, ranking, repeats, toxicity, warc
 from marketframe.session import run_folder
 from marketframe.sources.tables import read_table
 
@@ -106,3 +106,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     crawled = stored(warc.write_monolithic(pages, f"{root}/crawled", CAPTURE_DATE), f"{root}/records")
     archives = stored(warc.normalise(by_archive(warc.find_revisits(crawled)), f"{root}/archives"), f"{root}/index")
     return warc.read_archives(by_archive(archives))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes of each document."""
+    mixed = mixture.mix(read_table(spark, folder, "documents"), run_folder(spark, "mixed_documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
