@@ -94,12 +94,20 @@ def near_words(counted: DataFrame) -> DataFrame:
             hashes = pd.util.hash_array(pd.Series(keys, dtype=object).to_numpy(), categorize=False).view("int64")
             yield pd.DataFrame({"key": hashes, "word": words, "pivotal": pivotal})
 
-    keyed = counted.select("word").mapInPandas(run, "key long, word string, pivotal boolean")
-    pivots = keyed.where("pivotal").select("key", "word")
-    met = pivots.join(keyed.select("key", F.col("word").alias("near")), "key")
-    close = met.where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
-    both = close.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("pair"))
-    return both.select("pair.*").distinct()
+    # The few words are dealt to all tasks, as their keys take longer than reading them.
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = counted.select("word").repartition(tasks, "word").mapInPandas(run, "key long, word string, pivotal boolean")
+    # Both sides are the same rows, so they are made and shuffled once. That holds as long
+    # as no condition is on one side alone; hence the single one on both. It takes a
+    # pivot with each other row, and two pivots once.
+    one, other = keyed.alias("one"), keyed.alias("other")
+    once = ~F.col("other.pivotal") | (F.col("one.word") < F.col("other.word"))
+    close = F.when(F.col("one.pivotal") & once, F.levenshtein("one.word", "other.word", 1) == 1)
+    pair = one.join(other, (F.col("one.key") == F.col("other.key")) & close).select(
+        F.least("one.word", "other.word").alias("low"), F.greatest("one.word", "other.word").alias("high")
+    )
+    ways = F.array(F.struct(F.col("low").alias("word"), F.col("high").alias("near")), F.struct(F.col("high").alias("word"), F.col("low").alias("near")))
+    return pair.distinct().select(F.inline(ways))
 
 
 def spelling_variants(words: DataFrame, folder: str) -> DataFrame:
