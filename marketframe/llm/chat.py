@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 
 #: One content part. width and height are pixels, seconds and pages lengths.
 PARTS = "array<struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>>"
-TURN = re.compile(r"<\|im_start\|>(.*)\n((?:[^<]|<(?!\|im_end\|>))*)<\|im_end\|>\n")
+#: Possessive, so that a long turn needs no memory to go back in.
+TURN = re.compile(r"<\|im_start\|>(.*)\n((?:[^<]++|<(?!\|im_end\|>))*+)<\|im_end\|>\n")
 ESCAPED = re.compile(r"\\(.)", re.S)
 
 

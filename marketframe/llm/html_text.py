@@ -21,15 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Markup, in page order: comments and declarations, elements whose content
-#: isn't text, then tags. What is left open runs to the end of the page.
+#: isn't text, then tags. What is left open runs to the end of the page, but a button
+#: left open is only a tag, and an svg element may close itself.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|select|textarea|title|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<button\b[^>]*>(?:(?!<(?:button|div|p|h[1-6]|ul|ol|table|section|article|main)\b).)*?</button\s*>"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|select|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
     re.I | re.S,
 )
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that run on inside a line of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark meta link q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that another of their kind, or the next block, closes.
 SHORT = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
@@ -42,6 +44,10 @@ BOILERPLATE_NAMES = frozenset(
 )
 
 
+#: Classes that say what else a page has, such as ``with-sidebar``.
+LAYOUT = re.compile(r"(?<!\S)(?:with|has|no|layout)[-_]\S*", re.I)
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -107,15 +113,15 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, boilerplate, article
-    in_link = False
+    open_elements: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, boilerplate (1: by name, 2: by tag), article
+    in_link = article_seen = False
 
     def end_block() -> None:
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
             words = whole.count(" ") + 1
             links = len(html.unescape(" ".join(linked)).split()) if linked else 0
-            out.append(Block(whole, words, min(1.0, links / words), *open_elements[-1][1:]))
+            out.append(Block(whole, words, min(1.0, links / words), min(1, open_elements[-1][1]), open_elements[-1][2]))
         text.clear()
         linked.clear()
 
@@ -153,10 +159,17 @@ def blocks(page: str) -> list[Block]:
             continue
         _, boilerplate, article = open_elements[-1]
         names = " ".join(filter(None, (x for m in ROLE.findall(markup["attrs"]) for x in m))) if markup["attrs"] else ""
-        if tag in BOILERPLATE or tag == "header" and not article or names and not BOILERPLATE_NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())):
-            boilerplate = 1 if tag not in ("html", "body", "article", "main") else boilerplate
+        names = LAYOUT.sub("", names)
+        if tag in BOILERPLATE and tag != "form" or tag == "header" and not article:
+            boilerplate = 2
+        elif tag == "form" or names and not BOILERPLATE_NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())):
+            boilerplate = boilerplate or int(tag not in ("html", "body", "article", "main"))
         if tag in ("article", "main"):
-            article = 1
+            # The page's own article makes a text container of what holds it, whatever its
+            # name. Later ones may be comments or teasers.
+            if boilerplate == 1 and (tag == "main" or not article_seen):
+                boilerplate = 0
+            article, article_seen = 1, True
         open_elements.append((tag, boilerplate, article))
     put(page[at:])
     end_block()

@@ -3,7 +3,8 @@
 Vectors are grouped around centroids, and a vector near the border between
 clusters is listed with each of them. A query finds its nearest centroids by
 walking an in-memory graph that links each centroid to those around it, and
-reads the lists of all centroids that are not much farther than the nearest.
+reads the lists of all centroids that are not much farther than the nearest, and
+more if those hold too few vectors.
 Within the lists read, cosines are exact, in double precision.
 
 The centroids come from a bounded sample, and clusters are split until none is
@@ -43,10 +44,12 @@ class Centroids(NamedTuple):
     at: np.ndarray  # unit vectors
     links: np.ndarray  # for each centroid, the numbers of those around it
     starts: np.ndarray  # where walks begin
+    members: np.ndarray  # vectors of the sample that are nearest to each
 
-    def walk(self, queries: np.ndarray, lists: int, factor: float) -> list[np.ndarray]:
+    def walk(self, queries: np.ndarray, lists: int, factor: float, enough: int = 0) -> list[np.ndarray]:
         """For each query, the centroids nearest to it, nearest first, whose
-        distance is within ``factor`` of the nearest one's; at most ``lists``."""
+        distance is within ``factor`` of the nearest one's; at most ``lists``. Farther
+        ones follow until all have ``enough`` members."""
         view = min(VIEW, len(self.at))
         rows = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), len(self.at)), bool)
@@ -69,7 +72,9 @@ class Centroids(NamedTuple):
             keep = np.argsort(-score, axis=1, kind="stable")[:, :view]
             near, score, done = near[rows, keep], score[rows, keep], done[rows, keep]
         distance = np.sqrt(np.maximum(2 - 2 * score, 0))
-        within = (distance <= factor * distance[:, :1] + 1e-6) & (np.arange(score.shape[1]) < lists) & np.isfinite(score)
+        within = (distance <= factor * distance[:, :1] + 1e-6) & (np.arange(score.shape[1]) < lists)
+        held = np.cumsum(self.members[near], axis=1) - self.members[near]
+        within = (within | (held < enough)) & np.isfinite(score)
         return [n[w] for n, w in zip(near, within)]
 
 
@@ -99,8 +104,9 @@ def split_evenly(points: np.ndarray, size: int, rng: np.random.Generator) -> lis
 
 def make_centroids(sample: np.ndarray, per_centroid: int = PER_CENTROID) -> Centroids:
     at = np.array(split_evenly(sample, per_centroid, np.random.default_rng(0)))
+    assign = lambda: np.concatenate([(part @ at.T).argmax(axis=1) for part in np.array_split(sample, 1 + len(sample) // 4096)])
     for _ in range(3):  # let them settle in the middle of what is nearest to them
-        nearest = np.concatenate([(part @ at.T).argmax(axis=1) for part in np.array_split(sample, 1 + len(sample) // 4096)])
+        nearest = assign()
         total = np.zeros_like(at)
         np.add.at(total, nearest, sample)
         at = np.where(np.bincount(nearest, minlength=len(at))[:, None] > 0, total, at)
@@ -109,7 +115,7 @@ def make_centroids(sample: np.ndarray, per_centroid: int = PER_CENTROID) -> Cent
     np.fill_diagonal(alike, -np.inf)
     links = np.argsort(-alike, axis=1)[:, : min(LINKS, max(len(at) - 1, 1))]
     far = np.random.default_rng(1).integers(0, len(at), (len(at), 4))  # a few long links keep the graph in one piece
-    return Centroids(at, np.hstack([links, far]), np.unique(np.linspace(0, len(at) - 1, 16).astype(int)))
+    return Centroids(at, np.hstack([links, far]), np.unique(np.linspace(0, len(at) - 1, 16).astype(int)), np.bincount(assign(), minlength=len(at)))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -119,14 +125,14 @@ def usable(vectors: DataFrame) -> DataFrame:
     return doubles.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def list_vectors(vectors: DataFrame, centroids: Centroids, lists: int, factor: float) -> DataFrame:
+def list_vectors(vectors: DataFrame, centroids: Centroids, lists: int, factor: float, enough: int = 0) -> DataFrame:
     """A row for each list that a vector belongs to, or that a query reads."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for from_row in range(0, len(batch), 1024):
                 part = batch.iloc[from_row : from_row + 1024]
-                near = centroids.walk(unit(part["embedding"]), lists, factor)
+                near = centroids.walk(unit(part["embedding"]), lists, factor, enough)
                 yield part.loc[part.index.repeat([len(n) for n in near])].assign(list=np.concatenate(near).astype(np.int32))
 
     return vectors.select("vec_id", "embedding").mapInPandas(run, "vec_id long, embedding array<double>, list int")
@@ -143,7 +149,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample: int = SA
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centroids = make_centroids(unit(few))
     listed = list_vectors(vectors, centroids, COPIES, BORDER)
-    asked = list_vectors(queries, centroids, LISTS, REACH)
+    asked = list_vectors(queries, centroids, LISTS, REACH, k + 1)
 
     # Large lists are cut into shards, and their queries into blocks: every block meets every shard.
     sizes = listed.groupBy("list").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))

@@ -289,6 +289,39 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_a_vector_far_from_all_others_has_neighbours(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, (np.eye(8)[0] + 0.01 * rng.standard_normal(8)).tolist()) for i in range(400)] + [(1000, (-np.eye(8)[1]).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert neighbours.nearest(table, table.where("vec_id = 1000")).count() == 5
+
+
+def test_a_long_turn_is_read_back():
+    text = "a<b " * 5_000_000
+    assert chat.TURN.fullmatch(f"<|im_start|>user\n{text}<|im_end|>\n")[2] == text
+
+
+ARTICLE = "<article><h1>Made up title</h1>" + "<p>The lake lies still below the hill and the road.</p>" * 3 + "</article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout-sidebar-right">{ARTICLE}</div>',
+        f'<div class="page with-sidebar">{ARTICLE}<div class="sidebar"><p>Other things to read</p></div></div>',
+        f'<div id="sidebar-layout"><main>{ARTICLE}</main></div>',
+        f'<svg width="4" viewBox="0 0 1 1" />{ARTICLE}',
+        f"<div><button>{ARTICLE}</div>",
+        f"<form>{ARTICLE}</form>",
+        f'<button class="x">Menu</button>{ARTICLE}<section class="comments"><article><p>A reader says that the lake is not so still.</p></article></section>',
+    ],
+)
+def test_articles_stay_whole_in_any_container(page):
+    tree = html_text.train_tree(html_text.labelled_blocks())
+    expected = ["Made up title"] + ["The lake lies still below the hill and the road."] * 3
+    assert html_text.main_text(f"<html><body>{page}</body></html>", tree).split("\n") == expected
+
+
 def test_repeated_rows_of_a_vector_take_one_place(spark):
     rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01 * i]) for i in range(1, 8)] + [(i, [1.0, 0.1 * i]) for i in range(2, 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
