@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import features, incremental, quality
+from marketframe.operators import features, incremental, market, quality
 from marketframe.plans import daily, models
 from marketframe.schemas import BAR_COLUMNS, GOLD_COLUMNS
 from marketframe.session import ensure_utc, run_folder
@@ -149,6 +149,11 @@ def performance_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     return models.performance_mart(fact_view_job(spark, folder))
 
 
+def market_beta_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each symbol's daily returns follow the market's."""
+    return market.market_beta(performance_mart_job(spark, folder))
+
+
 def _models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     staging = staging_view_job(spark, folder)
     return staging, models.fact_view(staging)
@@ -242,6 +247,15 @@ SELECT symbol, date, close, daily_return_pct, moving_avg_7, moving_avg_20,
 FROM daily_prices
 """
 
+MARKET_BETA_SQL = """
+WITH r AS (SELECT symbol, date, daily_return_pct AS own FROM daily_prices WHERE daily_return_pct IS NOT NULL AND NOT isnan(daily_return_pct)),
+j AS (SELECT *, avg(own) OVER (PARTITION BY date) AS market FROM r)
+SELECT symbol, count(*) AS n_days,
+       CASE WHEN min(market) < max(market) THEN covar_samp(own, market) / var_samp(market) END AS beta,
+       CASE WHEN min(market) < max(market) AND min(own) < max(own) THEN corr(own, market) END AS correlation
+FROM j GROUP BY symbol
+"""
+
 CHECK_NOT_NULL_SQL = """
 SELECT 'staging' AS model, 'symbol' AS column_name, symbol, date FROM daily_prices WHERE symbol IS NULL
 UNION ALL SELECT 'staging', 'date', symbol, date FROM daily_prices WHERE date IS NULL

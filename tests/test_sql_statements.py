@@ -11,6 +11,7 @@ CASES = [
     ("staging_view", warehouse.staging_view_job, warehouse.STAGING_VIEW_SQL, ["symbol", "date"]),
     ("fact_view", warehouse.fact_view_job, warehouse.STAGING_VIEW_SQL, ["symbol", "date"]),
     ("performance_mart", warehouse.performance_mart_job, warehouse.PERFORMANCE_MART_SQL, ["symbol", "date"]),
+    ("market_beta", warehouse.market_beta_job, warehouse.MARKET_BETA_SQL, ["symbol"]),
     ("check_not_null", warehouse.check_not_null_job, warehouse.CHECK_NOT_NULL_SQL, ["model", "column_name", "symbol", "date"]),
     ("check_unique_key", warehouse.check_unique_key_job, warehouse.CHECK_UNIQUE_KEY_SQL, ["model", "symbol", "date"]),
     ("quality_report", warehouse.quality_report_job, warehouse.QUALITY_REPORT_SQL, ["model", "check_name", "columns"]),
