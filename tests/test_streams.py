@@ -98,3 +98,13 @@ def test_last_n_stream_resumes_state(spark):
     got = sink.read(spark, last_n.LAST_N_SCHEMA).drop("batch_id")
     expected = ticks.last_n_average(ticks.parse_ticks(log))
     assert_same(got.toPandas(), expected.toPandas(), ["partition", "offset"])
+
+
+def test_live_returns_of_a_streamed_log(spark, tmp_path):
+    late_log(spark).write.parquet(str(tmp_path / "tick_messages.parquet"))
+    prices = [("AAA", dt.date(2023, 12, 29), 8.0), ("AAA", dt.date(2024, 1, 1), 99.0), ("BBB", dt.date(2024, 1, 2), 1.0)]
+    spark.createDataFrame(prices, "symbol string, date date, close double").write.parquet(str(tmp_path / "daily_prices.parquet"))
+    rows = jobs.live_daily_return_job(spark, str(tmp_path)).collect()
+    found = {(r.symbol, r.tick_timestamp.strftime("%H:%M:%S")): (r.rolling_avg, r.previous_close, r.daily_return_pct) for r in rows}
+    assert len(found) == len(rows) == 7
+    assert found["AAA", "10:00:30"] == (40.0, 8.0, 400.0) and found["BBB", "10:01:30"] == (50.0, None, None)
