@@ -41,7 +41,7 @@ def tumbling_minute_average_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_bar_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute price bars per symbol with the features of the daily bars."""
-    return minute_bars.tick_bar_features(minute_bars.tick_bars(decoded(spark, folder)))
+    return minute_bars.tick_bar_features(minute_bars.tick_bars(stored_ticks(spark, folder, "minute_bar_features")))
 
 
 def last_n_average_job(spark: SparkSession, folder: str) -> DataFrame:
