@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import features, incremental, market, quality
+from marketframe.operators import corrections, features, incremental, market, quality
 from marketframe.plans import daily, models
-from marketframe.schemas import BAR_COLUMNS, GOLD_COLUMNS
+from marketframe.schemas import BAR_COLUMNS, GOLD_COLUMNS, KEY_COLUMNS
 from marketframe.session import ensure_utc, run_folder
 from marketframe.sources import quotes, tables
 from marketframe.sources.landing import ResponseFiles
@@ -52,6 +52,13 @@ def new_warehouse(spark: SparkSession, folder: str, job: str) -> ParquetWarehous
     return table
 
 
+def monthly_warehouse(spark: SparkSession, folder: str, root: str) -> MonthlyTable:
+    """The same, stored by month for jobs that replace rows."""
+    table = MonthlyTable(spark, f"{root}/warehouse")
+    table.write(tables.daily_prices(spark, folder).select(*GOLD_COLUMNS))
+    return table
+
+
 def model_checks(staging: DataFrame, fact: DataFrame) -> list[tuple[DataFrame, quality.ModelChecks]]:
     return [(staging, quality.STAGING_CHECKS), (fact, quality.FACT_CHECKS)]
 
@@ -134,6 +141,19 @@ def run_day(
     return read_layer(spark, f"{root}/steps")
 
 
+def correct_warehouse(table: MonthlyTable, fetched: DataFrame, path: str) -> DataFrame:
+    """Bring ``table`` in line with ``fetched`` bars, one per symbol and date: revised
+    days are corrected, missing ones filled in, new ones added, and the features after
+    them renewed. Only months that hold such rows are rewritten, in one commit. The
+    affected rows are stored under ``path``. Returns the table as it is afterwards,
+    each row with what was done to it; a second run keeps every row."""
+    write_layer(corrections.affected_rows(table.read(), fetched), path)
+    affected = read_layer(table.spark, path)
+    table.merge(affected, incremental.upsert)
+    after = table.read().join(affected.select(*KEY_COLUMNS, "action"), KEY_COLUMNS, "left")
+    return after.select(*GOLD_COLUMNS, F.coalesce("action", F.lit(corrections.KEPT)).alias("action"))
+
+
 # ------------------------------------------------------------ job functions
 
 
@@ -207,13 +227,19 @@ def incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_prices_job(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse after merging the gold batch into the months it has."""
     gold = daily.silver_to_gold_job(spark, folder)
-    table = MonthlyTable(spark, f"{run_folder(spark, 'upsert_prices')}/warehouse")
-    table.write(tables.daily_prices(spark, folder).select(*GOLD_COLUMNS))
+    table = monthly_warehouse(spark, folder, run_folder(spark, "upsert_prices"))
     incremental.assert_unique_keys(gold)
     table.merge(gold, incremental.upsert)
     return table.read()
 
 
+def warehouse_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse corrected by all landed fetches, and what was done to each row."""
+    fetched = daily.merged_history(daily.fetch_history_bars_job(spark, folder))
+    root = run_folder(spark, "warehouse_corrections")
+    return correct_warehouse(monthly_warehouse(spark, folder, root), fetched, f"{root}/corrections")
+
+
 def warehouse_feature_recompute_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every gold feature recomputed from the stored bars alone."""
     return features.gold_features(tables.daily_prices(spark, folder).select(*BAR_COLUMNS))
@@ -324,3 +350,28 @@ WAREHOUSE_FEATURE_RECOMPUTE_SQL = (
     "WITH bars AS (SELECT symbol, date, open, high, low, close, volume FROM daily_prices),"
     + GOLD_FEATURE_CTES
 )
+
+# Over ``daily_prices`` and ``fetched``, the newest fetched bar of each symbol and date.
+WAREHOUSE_CORRECTIONS_SQL = (
+    """
+WITH m AS (
+  SELECT symbol, date, s.symbol IS NOT NULL AS was_stored, f.symbol IS NOT NULL AS was_fetched,
+         s AS old, f AS new,
+         f.symbol IS NOT NULL AND (s.symbol IS NULL
+           OR (s.open, s.high, s.low, s.close, s.volume) IS DISTINCT FROM (f.open, f.high, f.low, f.close, f.volume)) AS changed
+  FROM daily_prices s FULL JOIN fetched f USING (symbol, date)),
+a AS (
+  SELECT *, bool_or(changed) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) AS affected FROM m),
+bars AS (
+  SELECT symbol, date, if(was_fetched, new.open, old.open) AS open, if(was_fetched, new.high, old.high) AS high,
+         if(was_fetched, new.low, old.low) AS low, if(was_fetched, new.close, old.close) AS close,
+         if(was_fetched, new.volume, old.volume) AS volume
+  FROM m),
+renewed AS (WITH """
+    + GOLD_FEATURE_CTES.strip()
+    + """)
+SELECT r.*, if(a.was_stored, 'updated', 'inserted') AS action FROM renewed r JOIN a USING (symbol, date) WHERE a.affected
+UNION ALL
+SELECT s.*, 'kept' FROM daily_prices s JOIN a USING (symbol, date) WHERE NOT a.affected
+"""
+)

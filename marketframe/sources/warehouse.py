@@ -103,7 +103,7 @@ class MonthlyTable:
     months that they touch.
 
     ``<root>/version=<n>/month=<yyyy-MM>/`` holds the months that merge ``n`` wrote.
-    The manifest, a snapshot table of one row per month, says in which version each
+    The manifest, a snapshot table with a row for each month, says in which version each
     month is current; committing it makes all months of a merge visible at once.
     Rows without a date have a month of their own.
     """
@@ -118,11 +118,17 @@ class MonthlyTable:
     def versions(self) -> dict[str, int]:
         """The current version of every month. There is one entry per calendar
         month, so the driver holds them all."""
-        return {r["month"]: r["version"] for r in self.manifest.read().collect()} if self.manifest.exists() else {}
+        entries = self.manifest.read().where("month IS NOT NULL").collect() if self.manifest.exists() else []
+        return {r["month"]: r["version"] for r in entries}
 
     def month(self) -> Column:
         return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit(self.NO_DATE))
 
+    def _listed(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the folders that begin with it."""
+        fs, jpath = _fs(self.spark, f"{self.root}/{prefix}*")
+        return [status.getPath().getName().partition("=")[2] for status in fs.globStatus(jpath) or []]
+
     def read(self, months: set[str] | None = None) -> DataFrame:
         """The table, or only some of its months."""
         schema = T.StructType.fromJson(json.loads(self.manifest.read().first()["schema"]))
@@ -132,11 +138,13 @@ class MonthlyTable:
     def write(self, rows: DataFrame) -> None:
         """Replace the months that ``rows`` has by those rows, in one commit."""
         before = self.versions()
-        version = 1 + max(before.values(), default=-1)
+        # A merge that failed may have left a version that no manifest names.
+        version = 1 + max(map(int, self._listed("version=")), default=-1)
         path = f"{self.root}/version={version:06d}"
         rows.withColumn("month", self.month()).hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
-        written = {r["month"] for r in rows.select(self.month().alias("month")).distinct().collect()}
-        current = before | {m: version for m in written}
+        written = self._listed(f"version={version:06d}/month=")
+        # The entry without a month keeps the schema of a table that has no rows.
+        current = {None: version} | before | {m: version for m in written}
         schema = rows.schema.json()
         self.manifest.replace(self.spark.createDataFrame([(m, v, schema) for m, v in current.items()], "month string, version int, schema string").coalesce(1))
 

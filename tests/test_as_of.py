@@ -45,3 +45,13 @@ def test_a_merge_rewrites_only_its_months(spark):
     assert {tuple(r) for r in table.read().collect()} == expected
     table.merge(spark.createDataFrame([], schema), incremental.upsert)
     assert table.read().count() == 5
+
+
+def test_merge_after_one_that_failed(spark):
+    root = run_folder(spark, "monthly")
+    table = MonthlyTable(spark, root)
+    rows = spark.createDataFrame([("A", dt.date(2024, 1, 2))], "symbol string, date date")
+    table.write(rows)
+    rows.write.parquet(f"{root}/version=000001/month=2024-01")
+    table.write(rows)
+    assert table.versions() == {"2024-01": 2} and table.read().count() == 1
