@@ -26,21 +26,24 @@ LAST_N = 10
 BATCH_BLOCK = 4096
 
 
-def parse_ticks(messages: DataFrame, keep_text: bool = False) -> DataFrame:
+def parse_ticks(messages: DataFrame, keep_text: bool = False, keep_value: bool = False) -> DataFrame:
     """One row per message: partition, offset, symbol, price, tick_timestamp
     and arrival (the broker timestamp). Defective messages keep NULL fields.
-    With ``keep_text`` the event time's text as sent is kept too.
+    With ``keep_text`` the event time's text as sent is kept too, and with
+    ``keep_value`` the whole message.
 
     The JSON is parsed in its own projection and the fields are read from
     that column, so each message is parsed once."""
     step = messages.select(
-        "partition", "offset", F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("_text")
+        "partition", "offset", F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("_text"), "value"
     )
     step = step.withColumn("_doc", codec.tick_document(F.col("_text")))
     fields = codec.tick_fields(F.col("_doc"))
     cols = ["partition", "offset", fields[0], fields[1], fields[3], "arrival"]
     if keep_text:
         cols.append(fields[2])
+    if keep_value:
+        cols.append("value")
     return step.select(*cols)
 
 
@@ -199,6 +202,13 @@ def _window_ends(ts: Column, size_s: int, slide_s: int) -> Column:
     )
 
 
+def missed_windows(ts: Column, watermark: Column, size_s: int = WINDOW_SIZE_S, slide_s: int = WINDOW_SLIDE_S) -> Column:
+    """How many windows of an event at ``ts`` end at or before the watermark; none
+    while there is no watermark."""
+    missed = F.size(F.filter(_window_ends(ts, size_s, slide_s), lambda end: end <= watermark))
+    return F.when(ts.isNotNull() & watermark.isNotNull(), missed).otherwise(0)
+
+
 def counted_windows(
     ticks: DataFrame,
     trigger_s: int = TRIGGER_S,
@@ -227,9 +237,7 @@ def late_ticks(
     that watermark and the number of windows they miss."""
     batched = with_micro_batch(ticks.where(F.col("tick_timestamp").isNotNull()), trigger_s)
     marked = batched.join(micro_batch_watermarks(batched, delay_s), "batch")
-    ends = _window_ends(F.col("tick_timestamp"), size_s, slide_s)
-    dropped = F.size(F.filter(ends, lambda e: e <= F.col("watermark")))
-    out = marked.withColumn("windows_dropped", F.when(F.col("watermark").isNotNull(), dropped).otherwise(0))
+    out = marked.withColumn("windows_dropped", missed_windows(F.col("tick_timestamp"), F.col("watermark"), size_s, slide_s))
     return out.where(F.col("windows_dropped") > 0).select(
         "partition", "offset", "symbol", "price", "tick_timestamp", "watermark", F.col("windows_dropped").cast("int")
     )

@@ -15,6 +15,7 @@ from marketframe.session import ensure_utc, run_folder
 from marketframe.sources import tables
 from marketframe.sources.messages import append_slices, replay_messages, slice_range
 from marketframe.streaming import last_n, windowed
+from marketframe.streaming.intake import LEDGER_SCHEMA, Intake
 from marketframe.streaming.sinks import BatchSink
 
 # Broker time per micro-batch for the last-N replay; its results do not
@@ -67,7 +68,7 @@ class WindowedRun:
         self.log = log
         self.trigger_s = trigger_s
         self.partitions = partitions
-        root = run_folder(spark, job)
+        self.root = root = run_folder(spark, job)
         self.sink = BatchSink(f"{root}/sink")
         self.messages = f"{root}/messages"
         self.checkpoint = f"{root}/checkpoint"
@@ -82,20 +83,48 @@ class WindowedRun:
             return
         append_slices(self.log, self.messages, self.trigger_s, self.next, last)
         self.next = last + 1
+        queries = []
+        try:
+            for stream, sink, checkpoint in self.streams():
+                start = lambda: windowed.start_update_query(stream, sink, checkpoint)
+                queries.append(start_sized(self.spark, self.partitions, start, watermarked=True))
+            for query in queries:
+                windowed.drain(query)
+        finally:
+            for query in queries:
+                query.stop()
+
+    def streams(self) -> list[tuple]:
+        """The streams that run side by side, each with its sink and checkpoint."""
         averages = windowed.windowed_averages(replay_messages(self.spark, self.messages))
-        query = start_sized(
-            self.spark,
-            self.partitions,
-            lambda: windowed.start_update_query(averages, self.sink, self.checkpoint),
-            watermarked=True,
-        )
-        windowed.drain(query)
+        return [(averages, self.sink, self.checkpoint)]
 
     def revisions(self) -> DataFrame:
         rows = self.sink.read(self.spark, windowed.WINDOWED_SCHEMA)
         return rows.withColumn("batch_start", windowed.batch_start(F.col("last_arrival"), self.trigger_s))
 
 
+class LiveRun(WindowedRun):
+    """The windowed stream together with the intake of the same topic."""
+
+    def __init__(self, *args, **kw):
+        super().__init__(*args, **kw)
+        self.intake = Intake(self.root)
+
+    def streams(self) -> list[tuple]:
+        messages = replay_messages(self.spark, self.messages)
+        return [*super().streams(), (messages, self.intake, f"{self.root}/intake_checkpoint")]
+
+    def report(self) -> DataFrame:
+        """Per micro-batch with a message: what was read, set aside, late and written."""
+        written = self.revisions().groupBy("batch_start").agg(F.count(F.lit(1)).alias("n_written"))
+        ledger = self.intake.ledger.read(self.spark, LEDGER_SCHEMA).where("n_messages > 0")
+        dated = ledger.withColumn("batch_start", windowed.batch_start(F.col("last_arrival"), self.trigger_s))
+        return dated.join(written, "batch_start", "left").select(
+            "batch_start", "n_messages", "n_defective", "n_late", F.coalesce("n_written", F.lit(0)).alias("n_written")
+        )
+
+
 def completed_run(spark: SparkSession, folder: str, job: str) -> WindowedRun:
     """The windowed stream over ``folder``'s message log, run to the end."""
     run = WindowedRun(spark, tables.tick_messages(spark, folder), job)
@@ -119,6 +148,13 @@ def tick_window_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
     return completed_run(spark, folder, "tick_window_revisions").revisions().select("symbol", "rolling_avg", "tick_timestamp", "batch_start")
 
 
+def live_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole live job over the log, and what each of its micro-batches did."""
+    run = LiveRun(spark, tables.tick_messages(spark, folder), "live_run")
+    run.run()
+    return run.report()
+
+
 def tick_window_restart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stop after the first half hour of broker time, restart from the same
     checkpoint, and return each window's latest revision."""

@@ -47,13 +47,12 @@ class BatchSink:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Every committed batch, one attempt each, with its batch_id."""
-        paths = self._committed(spark, "batch_id=*/attempt=*")
+    def read(self, spark: SparkSession, schema: T.StructType, batch: int | None = None) -> DataFrame:
+        """Every committed batch, or only one, one attempt each, with its batch_id."""
+        paths = self._committed(spark, f"batch_id={'*' if batch is None else batch}/attempt=*")
         chosen: dict[str, str] = {}
         for p in paths:
-            batch = p.rstrip("/").split("/")[-2]
-            chosen.setdefault(batch, p)
+            chosen.setdefault(p.rstrip("/").split("/")[-2], p)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         if not chosen:
             return spark.createDataFrame([], full)

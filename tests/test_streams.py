@@ -3,13 +3,13 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
+import pytest
 
 from marketframe.operators import ticks
 from marketframe.schemas import MESSAGE_SCHEMA
 from marketframe.session import run_folder
 from marketframe.sources.messages import append_slices, replay_messages, slice_range
-from marketframe.streaming import jobs, last_n, windowed
+from marketframe.streaming import intake, jobs, last_n, windowed
 from marketframe.streaming.sinks import BatchSink
 from tests.helpers import assert_same
 
@@ -68,6 +68,22 @@ def test_restart_equals_uninterrupted(spark):
     assert_same(a, ticks.stream_window_averages(ticks.parse_ticks(log)).toPandas(), ["symbol", "tick_timestamp"])
 
 
+@pytest.mark.parametrize("stop_after", [None, 1])
+def test_live_run_reports_every_batch(spark, stop_after):
+    run = jobs.LiveRun(spark, late_log(spark), "live")
+    if stop_after is not None:
+        run.run(last=run.first + stop_after)
+    run.run()
+    rows = run.report().orderBy("batch_start").collect()
+    assert [(r.batch_start.strftime("%H:%M:%S"), *r[1:]) for r in rows] == [
+        ("10:00:00", 3, 1, 0, 4), ("10:00:10", 1, 0, 0, 3), ("10:00:20", 1, 0, 0, 3), ("10:00:30", 2, 0, 2, 1),
+    ]
+    aside = run.intake.aside.read(spark, intake.ASIDE_SCHEMA).collect()
+    assert [(r.partition, r.offset, bytes(r.value)) for r in aside] == [(0, 2, b"not json")]
+    run.intake(late_log(spark), 1)
+    assert run.report().orderBy("batch_start").collect() == rows
+
+
 def test_sink_writes_each_batch_once(spark):
     sink = BatchSink(run_folder(spark, "sink") + "/s")
     df = spark.createDataFrame([("A", 1.0, BASE, BASE)], windowed.WINDOWED_SCHEMA)
