@@ -121,8 +121,8 @@ def train(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE) -> Model
     return fit([({tuple(g.split(" ")) for g in r.grams}, r.label) for r in sample.toLocalIterator()])
 
 
-def score_documents(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` with a column ``score``; an older one is replaced."""
+def score_documents(documents: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """``documents`` with their scores in ``column``; an older one is replaced."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -130,4 +130,4 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
         for batch in texts:
             yield pd.Series([model.score(ngrams(t, known)) for t in batch], dtype=float)
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(column, score("text"))
