@@ -22,8 +22,8 @@ ACCEPTED = 0.5
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects. It learns from the
     labelled documents that are still there."""
-    scored = quality.score_documents(docs, quality.train(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where(F.col("score") >= ACCEPTED).select(docs.columns)
+    model = quality.train(docs, read_table(spark, sf_dir, "labels"))
+    return quality.score_documents(docs, model, "_quality").where(F.col("_quality") >= ACCEPTED).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
