@@ -175,9 +175,10 @@ def with_micro_batch(ticks: DataFrame, trigger_s: int = TRIGGER_S) -> DataFrame:
     )
 
 
-def micro_batch_watermarks(batched: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+def micro_batch_watermarks(batched: DataFrame, delay_s: int = WATERMARK_DELAY_S, latest: Column | None = None) -> DataFrame:
     """batch, watermark: the greatest event time of all earlier batches minus
-    the delay; NULL before any event. One row per non-empty batch.
+    the delay; NULL before any event. One row per non-empty batch. ``latest`` is
+    the greatest event time before the first of these batches, if there is one.
 
     The maximum runs in two levels: within blocks of ``BATCH_BLOCK`` batches, and
     over the blocks' own maxima, which fit one row."""
@@ -189,8 +190,8 @@ def micro_batch_watermarks(batched: DataFrame, delay_s: int = WATERMARK_DELAY_S)
     blocks = per.groupBy("_block").agg(F.max("_max").alias("_most")).agg(F.array_sort(F.collect_list(F.struct("_block", "_most"))).alias("_all"))
     running = F.transform("_all", lambda b, i: F.struct(b["_block"].alias("_block"), F.array_max(F.slice("_all", 1, i)["_most"]).alias("_before")))
     before = blocks.select(F.inline(running))
-    latest = F.greatest(F.max("_max").over(within), F.col("_before"))
-    return per.join(before, "_block").select("batch", (latest - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
+    earlier = F.greatest(F.max("_max").over(within), F.col("_before"), F.lit(None) if latest is None else latest)
+    return per.join(before, "_block").select("batch", (earlier - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
 
 
 def _window_ends(ts: Column, size_s: int, slide_s: int) -> Column:
@@ -215,13 +216,16 @@ def counted_windows(
     size_s: int = WINDOW_SIZE_S,
     slide_s: int = WINDOW_SLIDE_S,
     delay_s: int = WATERMARK_DELAY_S,
+    latest: Column | None = None,
 ) -> DataFrame:
     """Every (tick, window) pair the windowed stream counts: one row per tick
     with an event time and per window of it whose end is later than the
     watermark in force for the tick's micro-batch. Columns: the tick's
-    columns, batch, watermark and window_end."""
+    columns, batch, watermark and window_end. ``latest`` is the greatest event
+    time before these ticks. There is one watermark per trigger interval, so
+    they are broadcast."""
     batched = with_micro_batch(ticks.where(F.col("tick_timestamp").isNotNull()), trigger_s)
-    marked = batched.join(micro_batch_watermarks(batched, delay_s), "batch")
+    marked = batched.join(F.broadcast(micro_batch_watermarks(batched, delay_s, latest)), "batch")
     exploded = marked.withColumn("window_end", F.explode(_window_ends(F.col("tick_timestamp"), size_s, slide_s)))
     return exploded.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
 
@@ -252,19 +256,49 @@ def stream_window_averages(ticks: DataFrame, **kw) -> DataFrame:
     )
 
 
-def stream_window_revisions(ticks: DataFrame, trigger_s: int = TRIGGER_S, **kw) -> DataFrame:
-    """The rows an update-mode stream emits: per micro-batch and window that
-    gained a counted tick, the average over all ticks counted so far."""
-    counted = counted_windows(ticks, trigger_s=trigger_s, **kw)
+def joint_ticks(ticks: DataFrame, trigger_s: int = TRIGGER_S, slide_s: int = WINDOW_SLIDE_S) -> DataFrame:
+    """The ticks of a symbol that came in one micro-batch and lie in the same windows,
+    added up: symbol, total and n_prices, with their latest event time and arrival.
+    Windows and watermarks treat such a row as they do each of its ticks.
+
+    Ticks without an event time are left out last: an earlier filter would be moved
+    below the decoding and decode every message a second time."""
+    slide = F.floor(_micros(F.col("tick_timestamp")) / F.lit(slide_s * 1_000_000))
+    joint = with_micro_batch(ticks, trigger_s).groupBy("symbol", "batch", slide.alias("_slide")).agg(
+        F.sum("price").alias("total"), F.count("price").alias("n_prices"), F.max("tick_timestamp").alias("tick_timestamp"), F.max("arrival").alias("arrival")
+    )
+    return joint.drop("batch", "_slide").where("tick_timestamp IS NOT NULL")
+
+
+def window_totals(counted: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Per micro-batch and window that gained one of the ``counted`` joint ticks, the
+    totals over all ticks counted so far: symbol, window_end, batch, total, n_prices, and latest_event,
+    the greatest event time that the batch brought the window. ``before`` holds such
+    totals of earlier ticks, one row per window."""
     per = counted.groupBy("symbol", "window_end", "batch").agg(
-        F.sum("price").alias("_s"), F.count("price").alias("_c")
+        F.sum("total").alias("total"), F.sum("n_prices").alias("n_prices"), F.max("tick_timestamp").alias("latest_event")
     )
+    if before is not None:
+        per = per.unionByName(before.select(*[c for c in per.columns if c != "batch"], F.lit(None).cast("long").alias("batch")))
     upto = Window.partitionBy("symbol", "window_end").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    s = F.sum("_s").over(upto)
-    c = F.sum("_c").over(upto)
-    return per.select(
+    running = per.withColumns({"total": F.sum("total").over(upto), "n_prices": F.sum("n_prices").over(upto)})
+    return running.where("batch IS NOT NULL")
+
+
+def revisions(totals: DataFrame, trigger_s: int = TRIGGER_S, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The new average of each window in ``totals``, dated by its micro-batch's start;
+    the columns ``keep`` stay."""
+    return totals.select(
         "symbol",
-        F.when(c > 0, s / c).alias("rolling_avg"),
+        F.when(F.col("n_prices") > 0, F.col("total") / F.col("n_prices")).alias("rolling_avg"),
         F.col("window_end").alias("tick_timestamp"),
         F.timestamp_seconds(F.col("batch") * F.lit(trigger_s)).alias("batch_start"),
+        *keep,
     )
+
+
+def stream_window_revisions(ticks: DataFrame, trigger_s: int = TRIGGER_S, slide_s: int = WINDOW_SLIDE_S, **kw) -> DataFrame:
+    """The rows an update-mode stream emits: per micro-batch and window that
+    gained a counted tick, the average over all ticks counted so far."""
+    counted = counted_windows(joint_ticks(ticks, trigger_s, slide_s), trigger_s, slide_s=slide_s, **kw)
+    return revisions(window_totals(counted), trigger_s)

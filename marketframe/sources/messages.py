@@ -5,10 +5,11 @@ topic, partition, offset, timestamp, timestampType), ``timestamp`` being the
 broker append time as a wall-clock UTC timestamp.
 
 A stored log is replayed through Spark's file source: it is written as one
-file per slice of broker time, dated by that slice, and the stream takes one
-file per micro-batch, oldest first. That is what a processing-time trigger of
-the slice's length sees on a live topic. Spark checkpoints which files it has
-read, so a restarted query resumes at the next slice.
+file per slice of broker time, dated by that slice, and the stream takes them
+oldest first. One file per micro-batch is what a processing-time trigger of the
+slice's length sees on a live topic; many at once are what a stream sees that has
+a backlog. Spark checkpoints which files it has read, so a restarted query
+resumes at the next slice.
 """
 
 from __future__ import annotations
@@ -73,7 +74,9 @@ def append_slices(log: DataFrame, folder: str, slice_s: int, first: int, last: i
             store.rename(file.getPath(), path(f"{folder}/{number}-{part}.parquet"))
 
 
-def replay_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The message files in ``folder`` as a stream, one slice per micro-batch."""
+def replay_messages(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The message files in ``folder`` as a stream, one slice per micro-batch, or as
+    many whole slices as have about ``batch_bytes`` together."""
     ensure_utc(spark)
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    limit = ("maxBytesPerTrigger", batch_bytes) if batch_bytes else ("maxFilesPerTrigger", 1)
+    return spark.readStream.schema(MESSAGE_SCHEMA).option(*limit).parquet(folder)

@@ -1,6 +1,6 @@
 """An append sink for micro-batches that is safe under replay.
 
-Each non-empty micro-batch is written once as its own committed folder,
+Each micro-batch is written once as its own committed folder,
 ``<root>/batch_id=<id>/attempt=<uuid>/``. When a batch is replayed after a
 failure, an already committed attempt makes the write a no-op; an attempt
 that never committed holds no ``_SUCCESS`` marker and is never read. Nothing
@@ -33,16 +33,9 @@ class BatchSink:
         spark = df.sparkSession
         if self._committed(spark, f"batch_id={batch_id}/attempt=*"):
             return False
-        df = df.persist()
-        try:
-            if df.isEmpty():
-                return False
-            df.write.mode("errorifexists").parquet(
-                f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-            )
-            return True
-        finally:
-            df.unpersist()
+        path = f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return not spark.read.schema(df.schema).parquet(path).isEmpty()
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 
@@ -124,3 +125,19 @@ def test_live_returns_of_a_streamed_log(spark, tmp_path):
     found = {(r.symbol, r.tick_timestamp.strftime("%H:%M:%S")): (r.rolling_avg, r.previous_close, r.daily_return_pct) for r in rows}
     assert len(found) == len(rows) == 7
     assert found["AAA", "10:00:30"] == (40.0, 8.0, 400.0) and found["BBB", "10:01:30"] == (50.0, None, None)
+
+
+BACKLOG = 1 << 20  # more than all message files of the log have together
+
+
+def _revised(run):
+    return sorted(((r.batch_start, r.symbol, r.tick_timestamp, r.rolling_avg) for r in run.revisions().collect()))
+
+
+def test_a_backlog_is_read_at_once_with_the_same_revisions(spark):
+    run = jobs.WindowedRun(spark, late_log(spark), "backlog", batch_bytes=BACKLOG)
+    run.run()
+    assert run.revisions().select("batch_id").distinct().count() == 1
+    expected = ticks.stream_window_revisions(ticks.parse_ticks(late_log(spark))).collect()
+    assert _revised(run) == sorted((r.batch_start, r.symbol, r.tick_timestamp, r.rolling_avg) for r in expected)
+    assert (_at("10:00:30"), "AAA", _at("10:00:30"), 40.0) in _revised(run) and len(expected) == 11
