@@ -141,3 +141,11 @@ def test_a_backlog_is_read_at_once_with_the_same_revisions(spark):
     expected = ticks.stream_window_revisions(ticks.parse_ticks(late_log(spark))).collect()
     assert _revised(run) == sorted((r.batch_start, r.symbol, r.tick_timestamp, r.rolling_avg) for r in expected)
     assert (_at("10:00:30"), "AAA", _at("10:00:30"), 40.0) in _revised(run) and len(expected) == 11
+
+
+def test_a_backlog_resumes_open_windows_and_watermark(spark):
+    run = jobs.WindowedRun(spark, late_log(spark), "backlog_restart", batch_bytes=BACKLOG)
+    run.run(last=run.first + 2)
+    run.run()
+    assert run.revisions().select("batch_id").distinct().count() == 2
+    assert [r for r in _revised(run) if r[0] == _at("10:00:30")] == [(_at("10:00:30"), "AAA", _at("10:00:30"), 40.0)]
