@@ -149,3 +149,9 @@ def test_a_backlog_resumes_open_windows_and_watermark(spark):
     run.run()
     assert run.revisions().select("batch_id").distinct().count() == 2
     assert [r for r in _revised(run) if r[0] == _at("10:00:30")] == [(_at("10:00:30"), "AAA", _at("10:00:30"), 40.0)]
+
+
+def test_live_run_reports_each_interval_of_a_backlog(spark):
+    run = jobs.LiveRun(spark, late_log(spark), "live_backlog", batch_bytes=BACKLOG)
+    run.run()
+    assert [tuple(r)[1:] for r in run.report().orderBy("batch_start").collect()] == [(3, 1, 0, 4), (1, 0, 0, 3), (1, 0, 0, 3), (2, 0, 2, 1)]
