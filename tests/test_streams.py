@@ -155,3 +155,11 @@ def test_live_run_reports_each_interval_of_a_backlog(spark):
     run = jobs.LiveRun(spark, late_log(spark), "live_backlog", batch_bytes=BACKLOG)
     run.run()
     assert [tuple(r)[1:] for r in run.report().orderBy("batch_start").collect()] == [(3, 1, 0, 4), (1, 0, 0, 3), (1, 0, 0, 3), (2, 0, 2, 1)]
+
+
+def test_last_n_job_keeps_message_files_short(spark, tmp_path):
+    late_log(spark).write.parquet(str(tmp_path / "tick_messages.parquet"))
+    runs = Path(spark.conf.get("spark.checkpoint.dir"), "runs")
+    got = jobs.tick_last_n_stream_job(spark, str(tmp_path))
+    assert_same(got.toPandas(), ticks.last_n_average(ticks.parse_ticks(late_log(spark))).toPandas(), ["partition", "offset"])
+    assert len(list(runs.glob("tick_last_n_stream-*/messages/*.parquet"))) == len(STEPS)
