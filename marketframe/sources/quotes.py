@@ -98,8 +98,9 @@ def land_daily_series(
     watchlist: DataFrame, transport: Transport, fetched_on: dt.date, files: ResponseFiles, **rate
 ) -> DataFrame:
     """Fetch every watched symbol once and land each answer that has a series.
-    Returns the landed files, which are read without any further request."""
+    Returns the landed files, which are read without any further request.
+
+    The few tasks that send requests only pass the answers on; all cores land them."""
     answers = fetch_daily_series(fetch_requests(watchlist), transport, fetched_on, **rate)
-    parsed = landing.parse_files(answers)
-    files.land(parsed.where(F.coalesce(F.col("reason") != landing.NO_SERIES, F.lit(True))))
+    files.land(landing.bodies_with_series(answers.repartition("path")))
     return files.read()

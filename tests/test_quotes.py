@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,16 @@ def test_each_request_is_sent_once_and_lands_as_a_file(spark, tmp_path):
     assert files.read().count() == 4
 
 
+def test_answers_land_as_plain_files_under_their_names(spark):
+    answers = {s: series_body(i) for i, s in enumerate(["QXV", "^GSPC", "_X", ".Y", "A B+C%", "D/E"])}
+    root = run_folder(spark, "files")
+    watchlist = spark.createDataFrame([(s,) for s in answers], "symbol string")
+    landed = quotes.land_daily_series(watchlist, lambda s: (200, answers[s]), dt.date(2024, 1, 3), ResponseFiles(spark, root), min_interval_s=0)
+    assert {r.path: r.body for r in landed.collect()} == {f"landing/fetched=2024-01-03/{s.lower()}_daily_raw.json": body for s, body in answers.items()}
+    files = [p for p in Path(root).rglob("*_daily_raw.json*") if p.is_file()]
+    assert len(files) == len(answers) and "qxv_daily_raw.json" in {p.name for p in files}
+
+
 def test_a_day_reports_each_step(spark):
     table = ParquetWarehouseTable(spark, run_folder(spark, "day") + "/warehouse")
     old = spark.createDataFrame([("A", dt.date(2024, 1, 1), 5.0)], "symbol string, date date, close double")
