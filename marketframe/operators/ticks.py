@@ -92,7 +92,7 @@ def _last(arr: Column, k: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - (k - 1), F.lit(1)), k)
 
 
-def last_n_average(ticks: DataFrame, n: int = LAST_N, rows_per_chunk: int = 200_000) -> DataFrame:
+def last_n_average(ticks: DataFrame, n: int = LAST_N, rows_per_chunk: int = 200_000, before: DataFrame | None = None) -> DataFrame:
     """For every tick with a symbol and a price: n_ticks, the number of the
     symbol's ticks so far capped at ``n``, and rolling_avg, the mean of
     those last prices in arrival order.
@@ -104,6 +104,10 @@ def last_n_average(ticks: DataFrame, n: int = LAST_N, rows_per_chunk: int = 200_
     prices; the first rows of a chunk take the rest from a small table of
     chunk tails (the last n - 1 prices of each chunk), carried forward over
     the chunks of each symbol. The sum runs left to right in arrival order.
+
+    ``before`` holds the last prices of each symbol ahead of these ticks. With it,
+    the result also has ``arrival`` and, on the last row of each chunk, ``prices``: the
+    last ``n`` prices there, from which later ticks can go on.
     """
     span = arrival_span(ticks)
     width = 1
@@ -121,6 +125,8 @@ def last_n_average(ticks: DataFrame, n: int = LAST_N, rows_per_chunk: int = 200_
         .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("symbol", "_chunk")))
     )
     tails = t.where(F.col("_rn") == F.col("_cnt")).select("symbol", "_chunk", "_tail")
+    if before is not None:
+        tails = tails.unionByName(before.select("symbol", F.lit(-(1 << 62)).alias("_chunk"), F.col("prices").alias("_tail")))
     wc = Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(-(n - 1), -1)
     prefix = tails.select(
         "symbol", "_chunk", _last(F.flatten(F.collect_list("_tail").over(wc)), n - 1).alias("_prefix")
@@ -139,6 +145,7 @@ def last_n_average(ticks: DataFrame, n: int = LAST_N, rows_per_chunk: int = 200_
         F.size("_win").alias("n_ticks"),
         (F.aggregate("_win", F.lit(0.0), lambda acc, x: acc + x) / F.size("_win")).alias("rolling_avg"),
         *[c for c in ("timestamp_text",) if c in ticks.columns],
+        *([] if before is None else ["arrival", F.when(F.col("_rn") == F.col("_cnt"), F.col("_win")).alias("prices")]),
     )
 
 

@@ -1,33 +1,21 @@
-"""Last-N tick average per symbol as a stateful stream.
+"""Last-N tick average per symbol as a stream that keeps its place.
 
-The state of a symbol is its last N prices. Rows of one micro-batch reach the
-state function unordered and possibly in several chunks, so they are sorted
-by arrival order (broker timestamp, partition, offset) before the state
-advances. A symbol's state is one small array, and the rows a task holds
-for a symbol are bounded by the micro-batch size.
+The state of a symbol is its last N prices. Each micro-batch is put into arrival order
+(broker timestamp, partition, offset), goes on from the state that the one before
+it stored, and stores its own. A symbol's ticks are worked on in chunks, as in the
+batch job, so no task holds all that a busy symbol has in a micro-batch.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketframe.operators.ticks import LAST_N, parse_ticks
+from marketframe.operators.ticks import ARRIVAL_ORDER, LAST_N, last_n_average, parse_ticks
 from marketframe.streaming.sinks import BatchSink
 
-# Python workers receive this module's functions by value, so executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LAST_N_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -39,58 +27,42 @@ LAST_N_SCHEMA = T.StructType(
         T.StructField("rolling_avg", T.DoubleType()),
     ]
 )
-_STATE_SCHEMA = T.StructType([T.StructField("prices", T.ArrayType(T.DoubleType()))])
+STATE_SCHEMA = T.StructType().add("symbol", T.StringType()).add("prices", T.ArrayType(T.DoubleType()))
+# What the sink keeps besides, to find each symbol's last prices.
+_KEPT_SCHEMA = T.StructType([*LAST_N_SCHEMA.fields]).add("arrival", T.TimestampNTZType()).add("prices", T.ArrayType(T.DoubleType()))
+
+
+class LastNAverages:
+    """Called with each micro-batch of ticks; a replayed batch adds nothing.
 
+    ``sink`` gets one row per tick with a symbol and a price, keyed by (partition, offset).
+    ``state`` keeps, per micro-batch, the last prices of every symbol so far.
+    """
 
-def _advance(n: int):
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        prices = list(state.get[0]) if state.exists else []
-        batch = pd.concat(list(chunks), ignore_index=True)
-        batch = batch.sort_values(["_arrival_us", "partition", "offset"], kind="stable")
-        counts, avgs = [], []
-        for p in batch["price"].tolist():
-            prices.append(p)
-            if len(prices) > n:
-                del prices[0]
-            counts.append(len(prices))
-            avgs.append(sum(prices) / len(prices))
-        state.update((prices,))
-        yield pd.DataFrame(
-            {
-                "partition": batch["partition"].to_numpy(),
-                "offset": batch["offset"].to_numpy(),
-                "symbol": batch["symbol"].to_numpy(),
-                "price": batch["price"].to_numpy(),
-                "tick_timestamp": batch["tick_timestamp"].to_numpy(),
-                "n_ticks": pd.array(counts, dtype="int32"),
-                "rolling_avg": avgs,
-            }
-        )
+    def __init__(self, sink: BatchSink, n: int = LAST_N):
+        self.sink = sink
+        self.state = BatchSink(f"{sink.root}-state")
+        self.n = n
 
-    return step
+    def __call__(self, ticks: DataFrame, batch_id: int) -> None:
+        spark = ticks.sparkSession
+        before = self.state.read(spark, STATE_SCHEMA, batch_id - 1).drop("batch_id")
+        ticks = ticks.persist()
+        try:
+            self.sink.write(last_n_average(ticks, self.n, before=before), batch_id)
+        finally:
+            ticks.unpersist()
+        ends = self.sink.read(spark, _KEPT_SCHEMA, batch_id).where("prices IS NOT NULL")
+        latest = ends.groupBy("symbol").agg(F.max_by("prices", F.struct(*ARRIVAL_ORDER)).alias("prices"))
+        self.state.write(before.join(latest, "symbol", "left_anti").unionByName(latest), batch_id)
 
 
-def last_n_stream(messages: DataFrame, n: int = LAST_N) -> DataFrame:
-    """Streaming rows of the last-N average, one per tick with a symbol and a
-    price, keyed by (partition, offset)."""
-    ticks = parse_ticks(messages).where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-    ticks = ticks.select(
-        "partition",
-        "offset",
-        "symbol",
-        "price",
-        "tick_timestamp",
-        F.unix_micros(F.col("arrival").cast("timestamp")).alias("_arrival_us"),
-    )
-    return ticks.groupBy("symbol").applyInPandasWithState(
-        _advance(n), LAST_N_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def last_n_stream(messages: DataFrame) -> DataFrame:
+    """The ticks of a message stream, as ``start_append_query`` takes them."""
+    return parse_ticks(messages)
 
 
-def start_append_query(stream: DataFrame, sink: BatchSink, checkpoint: str) -> StreamingQuery:
-    return (
-        stream.writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+def start_append_query(ticks: DataFrame, sink: BatchSink, checkpoint: str, n: int = LAST_N) -> StreamingQuery:
+    """Start appending each tick's last-``n`` average to ``sink``. What was read is kept
+    in ``checkpoint``, and the last prices beside the sink."""
+    return ticks.writeStream.foreachBatch(LastNAverages(sink, n)).option("checkpointLocation", checkpoint).start()

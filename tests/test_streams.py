@@ -117,6 +117,20 @@ def test_last_n_stream_resumes_state(spark):
     assert_same(got.toPandas(), expected.toPandas(), ["partition", "offset"])
 
 
+def test_last_n_stream_splits_a_busy_symbol(spark, monkeypatch):
+    # Ticks made up for the test: one symbol has nearly all of them, in two micro-batches.
+    value = lambda i: bytearray(json.dumps({"symbol": "T" if i % 40 == 7 else "S", "price": float(i * i % 97), "timestamp": "2024-01-01T09:00:00"}).encode())
+    log = spark.createDataFrame([(None, value(i), "t", 0, i, BASE + dt.timedelta(milliseconds=100 * i), 0) for i in range(180)], MESSAGE_SCHEMA)
+    expected = ticks.last_n_average(ticks.parse_ticks(log)).toPandas()
+    monkeypatch.setattr(last_n, "last_n_average", lambda *args, **kw: ticks.last_n_average(*args, rows_per_chunk=7, **kw))
+    averages = last_n.LastNAverages(BatchSink(run_folder(spark, "busy") + "/sink"))
+    for batch, part in enumerate(("offset < 100", "offset >= 100", "offset >= 100")):
+        averages(ticks.parse_ticks(log.where(part)), min(batch, 1))
+    got = averages.sink.read(spark, last_n._KEPT_SCHEMA).drop("batch_id")
+    assert got.where("prices IS NOT NULL").count() > 20
+    assert_same(got.select(*last_n.LAST_N_SCHEMA.names).toPandas(), expected, ["partition", "offset"])
+
+
 def test_live_returns_of_a_streamed_log(spark, tmp_path):
     late_log(spark).write.parquet(str(tmp_path / "tick_messages.parquet"))
     prices = [("AAA", dt.date(2023, 12, 29), 8.0), ("AAA", dt.date(2024, 1, 1), 99.0), ("BBB", dt.date(2024, 1, 2), 1.0)]
