@@ -7,8 +7,10 @@ so a price sent as a string, a symbol sent as a number, or a timestamp that
 is not a local date-time become NULL, and a value that is not a JSON object
 makes all three NULL.
 
-Decoding is one ``from_json`` per message, inside the JVM. The text fields are
-read as variants, which know their JSON type. The message is parsed as the first
+Most messages are plain: just these three fields, in this order, without escapes. One
+pattern recognizes them, and their fields are cut out of the text. All others take one
+``from_json``, which costs several times as much and gives the same fields. It reads the
+text fields as variants, which know their JSON type, and the message as the first
 element of an array that ends with a marker, so text after the object shows.
 """
 
@@ -18,11 +20,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event time as sent: local date-time, optional fraction of up to 6 digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+_EVENT_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+EVENT_TIME_PATTERN = rf"^{_EVENT_TIME}\z"
 # Event time as published: always six fraction digits, UTC, no offset.
 PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A message whose fields stand between fixed quotation marks. A price of another form, such
+# as a negative one or one with an exponent, is left to the parser.
+PLAIN_MESSAGE = (
+    r'^\{ *+"symbol" *+: *+"[ !#-\[\]-~]*+" *+, *+"price" *+: *+(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})? *+, *+'
+    rf'"timestamp" *+: *+"{_EVENT_TIME}" *+\}}\z'
+)
+
 _END = "end of message"
 _TICK_JSON = f"array<struct<symbol: variant, price: double, timestamp: variant, `{_END}`: boolean>>"
 
@@ -32,33 +41,40 @@ def _text_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def is_plain(text: Column) -> Column:
+    """Whether the fields can be cut out of the message text as it stands."""
+    return F.coalesce(text.rlike(PLAIN_MESSAGE), F.lit(False))
+
+
 def tick_document(text: Column) -> Column:
     """The message text parsed once: its object, then the end marker."""
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
     return F.from_json(marked, _TICK_JSON, {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
-def tick_fields(doc: Column) -> list[Column]:
-    """symbol, price, timestamp_text and tick_timestamp of a parsed message.
-    Pass ``doc`` as a column reference: the fields sit in conditional branches,
-    which do not share a repeated parse."""
+def _between_quotes(text: Column, k: int) -> Column:
+    """What follows the ``k``-th quotation mark of ``text``, up to the next one."""
+    return F.substring_index(F.substring_index(text, '"', k + 1), '"', -1)
+
+
+def tick_fields(text: Column, plain: Column, doc: Column) -> list[Column]:
+    """symbol, price and timestamp_text of a message: cut out of ``text`` if it is
+    ``plain``, else taken from ``doc``, its parsed form. Pass column references: the
+    fields sit in conditional branches, which do not share repeated work."""
     whole = (F.size(doc) == 2) & F.get(doc, F.lit(1))[_END]
     tick = F.get(doc, F.lit(0))
-    ts_text = F.when(whole, _text_value(tick["timestamp"]))
+    price = F.substring_index(F.substring_index(_between_quotes(text, 6), ",", 1), ":", -1).try_cast("double")
     return [
-        F.when(whole, _text_value(tick["symbol"])).alias("symbol"),
-        F.when(whole, tick["price"]).alias("price"),
-        ts_text.alias("timestamp_text"),
-        parse_event_time(ts_text).alias("tick_timestamp"),
+        F.when(plain, _between_quotes(text, 3)).when(whole, _text_value(tick["symbol"])).alias("symbol"),
+        F.when(plain, price).when(whole, tick["price"]).alias("price"),
+        F.when(plain, _between_quotes(text, 9)).when(whole, _text_value(tick["timestamp"])).alias("timestamp_text"),
     ]
 
 
-def parse_event_time(text: Column) -> Column:
-    """ISO local date-time text -> TIMESTAMP in the (UTC) session zone."""
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)),
-    )
+def parse_event_time(text: Column, plain: Column) -> Column:
+    """ISO local date-time text -> TIMESTAMP in the (UTC) session zone. In a ``plain``
+    message the text is known to have that form."""
+    return F.when(plain | text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def encode_tick(symbol: Column, price: Column, tick_timestamp: Column) -> Column:

@@ -32,16 +32,19 @@ def parse_ticks(messages: DataFrame, keep_text: bool = False, keep_value: bool =
     With ``keep_text`` the event time's text as sent is kept too, and with
     ``keep_value`` the whole message.
 
-    The JSON is parsed in its own projection and the fields are read from
-    that column, so each message is parsed once."""
+    Each step is a projection of its own, so each message is parsed once, and only
+    if its fields can't be cut out of its text."""
     step = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("_text"), "value"
     )
-    step = step.withColumn("_doc", codec.tick_document(F.col("_text")))
-    fields = codec.tick_fields(F.col("_doc"))
-    cols = ["partition", "offset", fields[0], fields[1], fields[3], "arrival"]
+    step = step.withColumn("_plain", codec.is_plain(F.col("_text")))
+    step = step.withColumn("_doc", codec.tick_document(F.when(~F.col("_plain"), F.col("_text"))))
+    fields = codec.tick_fields(F.col("_text"), F.col("_plain"), F.col("_doc"))
+    step = step.select("partition", "offset", *fields, "_plain", "arrival", "value")
+    step = step.withColumn("tick_timestamp", codec.parse_event_time(F.col("timestamp_text"), F.col("_plain")))
+    cols = ["partition", "offset", "symbol", "price", "tick_timestamp", "arrival"]
     if keep_text:
-        cols.append(fields[2])
+        cols.append("timestamp_text")
     if keep_value:
         cols.append("value")
     return step.select(*cols)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketframe.functions import ticks as codec
 from marketframe.operators import ticks
 from marketframe.schemas import MESSAGE_SCHEMA
 from tests.helpers import assert_same
@@ -24,6 +25,19 @@ def messages(spark, values, arrivals=None):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
+def test_plain_messages_skip_the_parser_and_decode_alike(spark):
+    # Made-up messages; the same fields in another order always take the parser.
+    cases = [("A", "12.5", "2024-03-05T14:30:01.25"), ("a [b]", "0", "2024-02-29T00:00:00"), ("", "7.10", "2023-02-29T10:00:00"), ("B.C", "123456789012345", "2024-03-05T24:00:00")]
+    plain = ['{"symbol": "%s", "price": %s, "timestamp": "%s"}' % c for c in cases]
+    turned = ['{"timestamp": "%s", "price": %s, "symbol": "%s"}' % c[::-1] for c in cases]
+    others = [plain[0].replace(*c) for c in [("12.5", "-12.5"), ("12.5", "012.5"), ("A", "\\\\u0041"), ("A", "é"), ("}", ', "x": 1}'), ("}", "} "), ("T", " ")]]
+    kinds = messages(spark, plain + turned + others).orderBy("offset").select(codec.is_plain(F.col("value").cast("string")))
+    assert [r[0] for r in kinds.collect()] == [True] * 4 + [False] * 11
+    fields = [tuple(r) for r in ticks.parse_ticks(messages(spark, plain + turned)).orderBy("offset").select("symbol", "price", "tick_timestamp").collect()]
+    assert fields[:4] == fields[4:]
+    assert fields[0] == ("A", 12.5, dt.datetime(2024, 3, 5, 14, 30, 1, 250000)) and fields[2] == ("", 7.1, None)
+
+
 def test_decoding_cases(spark):
     # Made-up messages, including deliberately defective ones.
     vals = [
