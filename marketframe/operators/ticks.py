@@ -285,11 +285,13 @@ def window_totals(counted: DataFrame, before: DataFrame | None = None) -> DataFr
     totals over all ticks counted so far: symbol, window_end, batch, total, n_prices, and latest_event,
     the greatest event time that the batch brought the window. ``before`` holds such
     totals of earlier ticks, one row per window."""
-    per = counted.groupBy("symbol", "window_end", "batch").agg(
-        F.sum("total").alias("total"), F.sum("n_prices").alias("n_prices"), F.max("tick_timestamp").alias("latest_event")
-    )
+    gained = counted.select("symbol", "window_end", "batch", "total", "n_prices", F.col("tick_timestamp").alias("latest_event"))
     if before is not None:
-        per = per.unionByName(before.select(*[c for c in per.columns if c != "batch"], F.lit(None).cast("long").alias("batch")))
+        gained = gained.unionByName(before.select(*[c for c in gained.columns if c != "batch"], F.lit(None).cast("long").alias("batch")))
+    # Dealt out by window once, for both the sums per batch and the running sums.
+    per = gained.repartition("symbol", "window_end").groupBy("symbol", "window_end", "batch").agg(
+        F.sum("total").alias("total"), F.sum("n_prices").alias("n_prices"), F.max("latest_event").alias("latest_event")
+    )
     upto = Window.partitionBy("symbol", "window_end").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
     running = per.withColumns({"total": F.sum("total").over(upto), "n_prices": F.sum("n_prices").over(upto)})
     return running.where("batch IS NOT NULL")

@@ -38,6 +38,15 @@ def test_plain_messages_skip_the_parser_and_decode_alike(spark):
     assert fields[0] == ("A", 12.5, dt.datetime(2024, 3, 5, 14, 30, 1, 250000)) and fields[2] == ("", 7.1, None)
 
 
+def test_window_totals_deal_out_the_ticks_once(spark):
+    at = dt.datetime(2024, 3, 5, 14, 30)
+    counted = spark.createDataFrame([("A", at, 7, 3.0, 2, at), ("A", at, 8, 4.0, 1, at)], "symbol string, window_end timestamp, batch long, total double, n_prices long, tick_timestamp timestamp")
+    before = spark.createDataFrame([("A", at, 10.0, 5, at)], "symbol string, window_end timestamp, total double, n_prices long, latest_event timestamp")
+    totals = ticks.window_totals(counted, before)
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.batch, r.total, r.n_prices) for r in totals.collect()) == [(7, 13.0, 7), (8, 17.0, 8)]
+
+
 def test_decoding_cases(spark):
     # Made-up messages, including deliberately defective ones.
     vals = [
