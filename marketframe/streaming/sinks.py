@@ -48,7 +48,7 @@ class BatchSink:
             chosen.setdefault(p.rstrip("/").split("/")[-2], p)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         if not chosen:
-            return spark.createDataFrame([], full)
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in full])
         batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
         df = spark.read.schema(schema).parquet(*chosen.values())
         return df.withColumn("batch_id", batch_id).select(*full.fieldNames())

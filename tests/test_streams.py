@@ -94,6 +94,12 @@ def test_sink_writes_each_batch_once(spark):
     assert sink.read(spark, windowed.WINDOWED_SCHEMA).count() == 1
 
 
+def test_an_empty_sink_reads_without_python_tasks(spark):
+    empty = BatchSink(run_folder(spark, "empty") + "/s").read(spark, intake.LEDGER_SCHEMA)
+    assert empty.dtypes[:-1] == [(f.name, f.dataType.simpleString()) for f in intake.LEDGER_SCHEMA] and empty.isEmpty()
+    assert "ExistingRDD" not in empty._jdf.queryExecution().executedPlan().toString()
+
+
 def test_last_n_stream_resumes_state(spark):
     rows = []
     for i in range(60):
