@@ -20,16 +20,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event time as sent: local date-time, optional fraction of up to 6 digits.
-_EVENT_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-EVENT_TIME_PATTERN = rf"^{_EVENT_TIME}\z"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 # Event time as published: always six fraction digits, UTC, no offset.
 PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# A message whose fields stand between fixed quotation marks. A price of another form, such
-# as a negative one or one with an exponent, is left to the parser.
+# A message whose fields stand between fixed quotation marks, with at most one space
+# between its parts. A price of another form, such as a negative one or one with an
+# exponent, is left to the parser. No part is tried twice, which keeps matching cheap.
 PLAIN_MESSAGE = (
-    r'^\{ *+"symbol" *+: *+"[ !#-\[\]-~]*+" *+, *+"price" *+: *+(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})? *+, *+'
-    rf'"timestamp" *+: *+"{_EVENT_TIME}" *+\}}\z'
+    r'^\{ ?+"symbol" ?+: ?+"[ !#-\[\]-~]*+" ?+, ?+"price" ?+: ?+(?:0|[1-9]\d{0,14}+)(?:\.\d{1,15}+)?+ ?+, ?+'
+    r'"timestamp" ?+: ?+"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+" ?+\}\z'
 )
 
 _END = "end of message"
@@ -52,22 +52,22 @@ def tick_document(text: Column) -> Column:
     return F.from_json(marked, _TICK_JSON, {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
-def _between_quotes(text: Column, k: int) -> Column:
-    """What follows the ``k``-th quotation mark of ``text``, up to the next one."""
-    return F.substring_index(F.substring_index(text, '"', k + 1), '"', -1)
+def plain_parts(text: Column) -> Column:
+    """The text of a plain message, cut at its quotation marks."""
+    return F.split(text, '"')
 
 
-def tick_fields(text: Column, plain: Column, doc: Column) -> list[Column]:
-    """symbol, price and timestamp_text of a message: cut out of ``text`` if it is
-    ``plain``, else taken from ``doc``, its parsed form. Pass column references: the
+def tick_fields(plain: Column, parts: Column, doc: Column) -> list[Column]:
+    """symbol, price and timestamp_text of a message: taken from ``parts``, its cut text,
+    if it is ``plain``, else from ``doc``, its parsed form. Pass column references: the
     fields sit in conditional branches, which do not share repeated work."""
     whole = (F.size(doc) == 2) & F.get(doc, F.lit(1))[_END]
     tick = F.get(doc, F.lit(0))
-    price = F.substring_index(F.substring_index(_between_quotes(text, 6), ",", 1), ":", -1).try_cast("double")
+    price = F.substring_index(F.substring_index(F.get(parts, F.lit(6)), ",", 1), ":", -1).try_cast("double")
     return [
-        F.when(plain, _between_quotes(text, 3)).when(whole, _text_value(tick["symbol"])).alias("symbol"),
+        F.when(plain, F.get(parts, F.lit(3))).when(whole, _text_value(tick["symbol"])).alias("symbol"),
         F.when(plain, price).when(whole, tick["price"]).alias("price"),
-        F.when(plain, _between_quotes(text, 9)).when(whole, _text_value(tick["timestamp"])).alias("timestamp_text"),
+        F.when(plain, F.get(parts, F.lit(9))).when(whole, _text_value(tick["timestamp"])).alias("timestamp_text"),
     ]
 
 

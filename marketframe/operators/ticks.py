@@ -39,7 +39,8 @@ def parse_ticks(messages: DataFrame, keep_text: bool = False, keep_value: bool =
     )
     step = step.withColumn("_plain", codec.is_plain(F.col("_text")))
     step = step.withColumn("_doc", codec.tick_document(F.when(~F.col("_plain"), F.col("_text"))))
-    fields = codec.tick_fields(F.col("_text"), F.col("_plain"), F.col("_doc"))
+    step = step.withColumn("_parts", codec.plain_parts(F.when(F.col("_plain"), F.col("_text"))))
+    fields = codec.tick_fields(F.col("_plain"), F.col("_parts"), F.col("_doc"))
     step = step.select("partition", "offset", *fields, "_plain", "arrival", "value")
     step = step.withColumn("tick_timestamp", codec.parse_event_time(F.col("timestamp_text"), F.col("_plain")))
     cols = ["partition", "offset", "symbol", "price", "tick_timestamp", "arrival"]

@@ -10,6 +10,9 @@ oldest first. One file per micro-batch is what a processing-time trigger of the
 slice's length sees on a live topic; many at once are what a stream sees that has
 a backlog. Spark checkpoints which files it has read, so a restarted query
 resumes at the next slice.
+
+A stream that takes a whole log at once needs no such order, so it reads the log's own
+files and copies nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketframe.schemas import MESSAGE_SCHEMA
 from marketframe.session import ensure_utc
+from marketframe.sources import tables
 
 
 def kafka_messages(
@@ -42,6 +46,15 @@ def kafka_messages(
     return df.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
 
 
+def stored_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """``folder``'s message log as a stream over the log's own files. One micro-batch takes
+    all files that are there, in no order of broker time."""
+    schema = tables.tick_messages(spark, folder).schema
+    # The braces make this a pattern: as a plain path, a stream takes only a folder, and
+    # the log may be a single file.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/tick_messages.{{parquet}}")
+
+
 def slice_of(ts_col, slice_s: int):
     """Index of the ``slice_s``-second slice of broker time holding ``ts_col``."""
     return F.floor(F.unix_micros(ts_col.cast("timestamp")) / F.lit(slice_s * 1_000_000)).cast("long")

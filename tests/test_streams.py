@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.operators import ticks
 from marketframe.schemas import MESSAGE_SCHEMA
@@ -147,6 +148,26 @@ def test_live_returns_of_a_streamed_log(spark, tmp_path):
     assert found["AAA", "10:00:30"] == (40.0, 8.0, 400.0) and found["BBB", "10:01:30"] == (50.0, None, None)
 
 
+@pytest.mark.parametrize("files", [0, 1, 3])
+def test_a_stored_log_is_streamed_in_any_order_without_a_copy(spark, tmp_path, files):
+    log = late_log(spark).where("offset >= 0" if files else "false")
+    # As one file, or as a folder of files whose broker times run backwards.
+    stored = tmp_path / "tick_messages.parquet"
+    if files == 1:
+        log.coalesce(1).write.parquet(str(tmp_path / "written"))
+        next((tmp_path / "written").glob("part-*")).rename(stored)
+    else:
+        log.repartitionByRange(max(files, 1), F.col("offset").desc()).write.parquet(str(stored))
+    runs = Path(spark.conf.get("spark.checkpoint.dir"), "runs")
+    before = set(runs.glob("*"))
+    got = jobs.tick_window_revisions_job(spark, str(tmp_path))
+    expected = ticks.stream_window_revisions(ticks.parse_ticks(log))
+    assert_same(got.toPandas(), expected.toPandas(), ["symbol", "tick_timestamp", "batch_start"])
+    assert got.count() == (11 if files else 0)
+    (run,) = set(runs.glob("*")) - before
+    assert {p.name for p in run.iterdir()} == {"checkpoint", "sink", "open_windows"}
+
+
 BACKLOG = 1 << 20  # more than all message files of the log have together
 
 
